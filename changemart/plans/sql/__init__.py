@@ -14,8 +14,8 @@ HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
-    """Names of every report that has reference SQL."""
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+    """Names of every report that has reference SQL (shared parts start with '_')."""
+    return sorted(p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def load(name: str) -> str:

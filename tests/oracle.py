@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 from pathlib import Path
@@ -65,11 +66,38 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, folder: str, sql: str) -> None:
-    """The Spark frame and the SQL give the same column names and rows (any order)."""
+def _canonical_json(text):
+    if text is None:
+        return None
+
+    def fix(v):
+        if isinstance(v, float) and v.is_integer():
+            return int(v)
+        if isinstance(v, dict):
+            return {k: fix(x) for k, x in v.items()}
+        if isinstance(v, list):
+            return [fix(x) for x in v]
+        return v
+
+    try:
+        return json.dumps(fix(json.loads(text)), sort_keys=True)
+    except ValueError:
+        return "invalid:" + text
+
+
+def assert_same(df, folder: str, sql: str, json_cols: tuple[str, ...] = ()) -> None:
+    """The Spark frame and the SQL give the same column names and rows (any order).
+
+    Columns in ``json_cols`` hold JSON text and are compared as parsed JSON.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(folder, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
+    idx = [s_cols.index(c) for c in json_cols]
+    if idx:
+        def canon(rows):
+            return [tuple(_canonical_json(v) if i in idx else v for i, v in enumerate(r)) for r in rows]
+        s_rows, d_rows = canon(s_rows), canon(d_rows)
     s, d = normalized(s_rows), normalized(d_rows)
     assert len(s) == len(d), (len(s), len(d))
     for a, b in zip(s, d):
