@@ -48,13 +48,15 @@ def current_state(log: DataFrame, spec: SourceTable, keys: DataFrame | None = No
     without an after image are dropped.  A truncate without images has no key
     and changes nothing; an update that changes the key leaves the old key live.
 
-    ``keys``, when given, holds the key texts ``_k0..`` of interest; it is applied
-    before ranking, which is exact because ranking is per key.
+    ``keys``, when given, holds key texts ``_k0..`` of interest (all key parts or
+    a leading subset, such as the order id of order lines); it is applied before
+    ranking, which is exact because ranking is per key.
     """
     events = table_events(log, spec)
     names = key_names(spec)
     if keys is not None:
-        events = events.join(keys.select(*names).distinct(), names, "left_semi")
+        on = [n for n in names if n in keys.columns]
+        events = events.join(keys.select(*on).distinct(), on, "left_semi")
     latest = top_one(events, names, [F.col("event_id").desc()])
     live = latest.where(F.col("after_data").isNotNull() & (F.col("operation") != F.lit("d")))
     return live.select(
