@@ -109,6 +109,23 @@ class Store:
     def seed(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._seed_path(name))
 
+    def reader(self, staged: dict[str, str] | None = None):
+        """A ``name -> DataFrame`` reader of the committed tables plus ``staged`` versions.
+
+        Used to check a batch's staged writes before committing them.
+        """
+        def read(name: str) -> DataFrame:
+            df = self.table(name)
+            if staged and name in staged:
+                df = df.unionByName(
+                    self.spark.read.schema(df.schema).parquet(self._version_path(name, staged[name])))
+            return df
+        return read
+
+    def version(self, name: str, version: str) -> DataFrame:
+        """One written version of a table."""
+        return self.spark.read.parquet(self._version_path(name, version))
+
     def table(self, name: str) -> DataFrame:
         """A table as committed: its base plus every later appended version."""
         commits = self.commits()
