@@ -7,6 +7,7 @@ Each function takes ``(spark, tables_dir)`` and reads ``cdc_messages``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changemart.operators import changelog, envelope, incremental, state
 from changemart.sources.tables import Tables
@@ -18,9 +19,30 @@ def decode_change_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelope.decode_envelopes(Tables(spark, tables_dir)("cdc_messages"))
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that are not usable change events, with position, reason and raw text."""
-    return envelope.quarantine_events(Tables(spark, tables_dir)("cdc_messages"))
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, pipeline: str = "change_ingest",
+                            work_dir: str | None = None) -> DataFrame:
+    """Records that are not usable change events, with position, reason and raw text.
+
+    The records are also appended, with the pipeline name and a creation time, to
+    the ``pipeline_errors`` table of a store (a fresh one under the shared folder by
+    default); the rows written are returned, read back.
+    """
+    from changemart.plans.jobs import open_store
+    from changemart.plans.loading import utc_now
+    from changemart.sources.store import Commit
+
+    store = open_store(spark, tables_dir, work_dir, "quarantine")
+    bad = envelope.quarantine_events(Tables(spark, tables_dir)("cdc_messages"))
+    rows = bad.select(
+        F.lit(pipeline).alias("pipeline_name"), "kafka_topic", "kafka_partition", "kafka_offset",
+        "error_type", F.col("error_type").alias("error_message"), "raw_event",
+        F.lit(utc_now()).cast("timestamp").alias("created_at"),
+    )
+    batch_id = store.next_batch_id()
+    version = store.stage("pipeline_errors", rows, batch_id)
+    store.commit(Commit(batch_id=batch_id, appended={"pipeline_errors": version}))
+    return store.version("pipeline_errors", version).select(
+        "kafka_topic", "kafka_partition", "kafka_offset", "error_type", "raw_event")
 
 
 def log_offset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("marks", T.StringType(), True),
     T.StructField("log_append", T.StringType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("epoch", T.LongType(), True),
 ])
 
 
@@ -55,6 +56,7 @@ class Commit:
     marks: str | None = None
     log_append: str | None = None
     committed_at: datetime | None = None
+    epoch: int | None = None
 
 
 class Store:
@@ -93,6 +95,7 @@ class Store:
                     previous_event_id=r.previous_event_id, last_event_id=r.last_event_id,
                     appended=dict(r.appended or {}), replaced=dict(r.replaced or {}),
                     marks=r.marks, log_append=r.log_append, committed_at=r.committed_at,
+                    epoch=r.epoch,
                 ) for r in rows),
                 key=lambda c: c.batch_id,
             )
@@ -136,7 +139,10 @@ class Store:
                 base_batch = c.batch_id
                 base = self.spark.read.parquet(self._version_path(name, c.replaced[name]))
         if base is None:
-            base = self.seed(name)
+            try:
+                base = self.seed(name)
+            except AnalysisException:
+                base = None
         parts = [
             self._version_path(name, c.appended[name])
             for c in commits if c.batch_id > base_batch and name in c.appended
@@ -146,11 +152,22 @@ class Store:
                 self._version_path(name, c.log_append)
                 for c in commits if c.batch_id > base_batch and c.log_append
             ]
+        if base is None:
+            if not parts:
+                raise KeyError(f"table {name!r} has no seed and no committed version")
+            return self.spark.read.parquet(*parts)
         if not parts:
             return base
         added = self.spark.read.schema(base.schema).parquet(*parts)
         return base.unionByName(added)
 
+    def has_table(self, name: str) -> bool:
+        try:
+            self.table(name)
+            return True
+        except KeyError:
+            return False
+
     def change_log(self) -> DataFrame:
         """The change log with the processed flags of committed batches applied."""
         log = self.table("change_log")
@@ -203,10 +220,16 @@ class Store:
 
     # ---------------------------------------------------------------- writers
     def stage(self, name: str, df: DataFrame, batch_id: int, like: DataFrame | None = None) -> str:
-        """Write ``df`` as a new, not yet committed version of table ``name``."""
+        """Write ``df`` as a new, not yet committed version of table ``name``.
+
+        Columns are cast to the schema of ``like`` (default: the table itself); a
+        table without any stored version takes ``df``'s schema.
+        """
         version = self.new_version(batch_id)
-        target = like if like is not None else self.table(name)
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
+        if like is None and self.has_table(name):
+            like = self.table(name)
+        out = df if like is None else df.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
         out.write.mode("errorifexists").parquet(self._version_path(name, version))
         return version
 
@@ -225,7 +248,7 @@ class Store:
         row = (
             commit.batch_id, commit.pipeline_name, commit.previous_event_id,
             commit.last_event_id, commit.appended, commit.replaced, commit.marks,
-            commit.log_append, commit.committed_at,
+            commit.log_append, commit.committed_at, commit.epoch,
         )
         (self.spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(self._ledger_path(commit.batch_id)))
