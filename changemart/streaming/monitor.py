@@ -30,7 +30,7 @@ def count_batch(store: Store, batch: DataFrame, epoch: int, pipeline: str = MONI
     if _already_applied(store, pipeline, epoch):
         return
     changes = (
-        parse_records(batch).where(F.col("parsed").isNotNull() & is_change(F.col("op")))
+        parse_records(batch).where(F.col("parsed") & is_change(F.col("op")))
         .select(*POSITION, "timestamp", "op").dropDuplicates(POSITION)
     )
     if store.has_table("seen_positions"):
