@@ -17,23 +17,32 @@ GENERATED_KEY_BASE = 1 << 62
 # Address parts that make up a geography identity, in identity order.
 IDENTITY_PARTS: tuple[str, ...] = ("country", "region", "city", "postal_code", "address")
 
-# Placeholder used to keep the dotless i through upper-casing.
+# Placeholder (a private-use character) that keeps the dotless i through upper-casing.
 _DOTLESS_I = "ı"
-_PLACEHOLDER = ""
+_PLACEHOLDER = "\ue000"
 
 
-def generated_key(namespace: str, value: Column) -> Column:
-    """``sha256(namespace + ':' + value)``'s first 15 hex digits plus 2^62."""
-    digest = F.sha2(F.concat(F.lit(namespace + ":"), value), 256)
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint") + F.lit(GENERATED_KEY_BASE)
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def strip_unicode(text: Column) -> Column:
+def generated_key_sql(namespace: str, value_sql: str) -> str:
+    """SQL for ``sha256(namespace + ':' + value)``'s first 15 hex digits plus 2^62."""
+    digest = f"sha2(concat({_sql_text(namespace + ':')}, {value_sql}), 256)"
+    return f"(CAST(conv(substring({digest}, 1, 15), 16, 10) AS BIGINT) + {GENERATED_KEY_BASE})"
+
+
+def generated_key(namespace: str, value_sql: str) -> Column:
+    """The generated key of a value given as a SQL expression (a column name, say)."""
+    return F.expr(generated_key_sql(namespace, value_sql))
+
+
+def strip_unicode_sql(x: str) -> str:
     """Remove leading and trailing Unicode white space, tabs included."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return f"regexp_replace({x}, {_sql_text(r'(?U)^\s+|\s+$')}, '')"
 
 
-def case_fold(text: Column) -> Column:
+def case_fold_sql(x: str) -> str:
     """Full Unicode case folding for comparisons (``ß`` folds to ``ss``).
 
     Lower, upper, lower again expands ``ß`` and other special cases; the dotless
@@ -41,22 +50,32 @@ def case_fold(text: Column) -> Column:
     mapped to the ordinary one.  Restoring the shielded letter between the upper
     and the final lower also keeps the optimizer from collapsing the pair.
     """
-    shielded = F.replace(F.lower(text), F.lit(_DOTLESS_I), F.lit(_PLACEHOLDER))
-    restored = F.replace(F.upper(shielded), F.lit(_PLACEHOLDER), F.lit(_DOTLESS_I))
-    return F.replace(F.lower(restored), F.lit("ς"), F.lit("σ"))
+    shielded = f"replace(lower({x}), {_sql_text(_DOTLESS_I)}, {_sql_text(_PLACEHOLDER)})"
+    restored = f"replace(upper({shielded}), {_sql_text(_PLACEHOLDER)}, {_sql_text(_DOTLESS_I)})"
+    return f"replace(lower({restored}), 'ς', 'σ')"
 
 
-def normalized_part(text: Column) -> Column:
+def normalized_part_sql(x: str) -> str:
     """NULL as empty text, outer white space stripped, case folded."""
-    return case_fold(strip_unicode(F.coalesce(text, F.lit(""))))
+    return case_fold_sql(strip_unicode_sql(f"coalesce({x}, '')"))
+
+
+def identity_sql(parts: list[str]) -> str:
+    """Normalized parts joined with '|'; a '|' inside a part is written '\\|'."""
+    escaped = [f"replace({normalized_part_sql(p)}, '|', {_sql_text(chr(92) + '|')})" for p in parts]
+    return f"concat_ws('|', {', '.join(escaped)})"
+
+
+def identity(parts: list[str]) -> Column:
+    """The address identity of the named part columns, in identity order."""
+    return F.expr(identity_sql([f"`{p}`" for p in parts]))
 
 
-def identity(parts: list[Column]) -> Column:
-    """Join normalized address parts with '|', escaping a '|' inside a part as '\\|'."""
-    escaped = [F.replace(normalized_part(p), F.lit("|"), F.lit("\\|")) for p in parts]
-    return F.concat_ws("|", *escaped)
+def normalized_part(text: str) -> Column:
+    """One normalized part of a named column."""
+    return F.expr(normalized_part_sql(f"`{text}`"))
 
 
-def geography_key(identity_text: Column) -> Column:
-    """The generated key of a geography identity."""
-    return generated_key("geography", identity_text)
+def geography_key(identity_column: str = "identity") -> Column:
+    """The generated key of a geography identity column."""
+    return generated_key("geography", f"`{identity_column}`")

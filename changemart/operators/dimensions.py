@@ -31,26 +31,24 @@ def customer_lookup(dim_customer: DataFrame) -> DataFrame:
     """
     latest = latest_versions(dim_customer, DIM_CUSTOMER).where(F.col("customer_alternate_key").isNotNull())
     return top_one(latest, ["customer_alternate_key"], [
-        F.col("updated_at").desc_nulls_last(), F.col("end_date").isNull().desc(), F.col("customer_key").desc(),
-    ])
+        "updated_at DESC NULLS LAST", "(end_date IS NULL) DESC", "customer_key DESC"])
 
 
 def product_lookup(dim_products: DataFrame) -> DataFrame:
     """Per product id, the stored member: open version first, then newest, then larger key."""
     latest = latest_versions(dim_products, DIM_PRODUCTS).where(F.col("product_alternate_key").isNotNull())
     return top_one(latest, ["product_alternate_key"], [
-        F.col("end_date").isNull().desc(), F.col("updated_at").desc_nulls_last(), F.col("product_key").desc(),
-    ])
+        "(end_date IS NULL) DESC", "updated_at DESC NULLS LAST", "product_key DESC"])
 
 
 def natural_key_lookup(dim: DataFrame, spec: VersionedTable) -> DataFrame:
     """Per natural key of a seed dimension: ``(natural_key, key)`` of its newest latest version."""
     key = spec.key[0]
     latest = latest_versions(dim, spec).where(F.col(spec.natural_key).isNotNull())
-    order = [F.col("updated_at").desc_nulls_last()]
+    order = ["updated_at DESC NULLS LAST"]
     if spec.has_end_date:
-        order.append(F.col("end_date").isNull().desc())
-    order.append(F.col(key).desc())
+        order.append("(end_date IS NULL) DESC")
+    order.append(f"{key} DESC")
     return top_one(latest, [spec.natural_key], order).select(
         F.col(spec.natural_key).alias("natural_key"), F.col(key).alias("key"))
 
@@ -76,23 +74,20 @@ def assign_surrogate_keys(customers: DataFrame, products: DataFrame,
         .select(F.lit("product").alias("entity"), F.col("_id").cast("string").alias("natural_key"), "_found")
     )
     both = cust.unionByName(prod)
+    generated = F.when(F.col("entity") == "customer", generated_key("customer", "natural_key")).otherwise(
+        generated_key("product", "natural_key"))
     return both.select(
         "entity", "natural_key",
-        F.coalesce(F.col("_found"), _generated(F.col("entity"), F.col("natural_key"))).alias("surrogate_key"),
+        F.coalesce(F.col("_found"), generated).alias("surrogate_key"),
         F.col("_found").isNull().alias("is_new"),
     )
 
 
-def _generated(entity: Column, natural_key: Column) -> Column:
-    return F.when(entity == "customer", generated_key("customer", natural_key)).otherwise(
-        generated_key("product", natural_key))
-
-
 # --------------------------------------------------------------- geography
 def active_identities(dim_geography: DataFrame) -> DataFrame:
     """Per address identity, the lowest key among active members (the one lookups use)."""
     live = active_rows(dim_geography, DIM_GEOGRAPHY)
-    return live.groupBy(identity([F.col(p) for p in IDENTITY_PARTS]).alias("identity")).agg(
+    return live.groupBy(identity(list(IDENTITY_PARTS)).alias("identity")).agg(
         F.min("geography_key").alias("_known_key"))
 
 
@@ -103,10 +98,10 @@ def resolve_geography(rows: DataFrame, parts: list[str], dim_geography: DataFram
     Matches an active member regardless of case and outer white space; otherwise
     the generated key of the identity.  Adds ``identity`` and ``is_new`` too.
     """
-    with_id = rows.withColumn("identity", identity([F.col(p) for p in parts]))
+    with_id = rows.withColumn("identity", identity(parts))
     known = active_identities(dim_geography)
     joined = with_id.join(known, "identity", "left")
-    return joined.withColumn(key_name, F.coalesce(F.col("_known_key"), geography_key(F.col("identity")))) \
+    return joined.withColumn(key_name, F.coalesce(F.col("_known_key"), geography_key("identity"))) \
         .withColumn("is_new", F.col("_known_key").isNull()).drop("_known_key")
 
 
@@ -173,7 +168,7 @@ def customer_changes(changed_ids: DataFrame, customers: DataFrame, lookup: DataF
     live = resolve_geography(live, list(IDENTITY_PARTS), dim_geography)
     run = F.lit(run_at).cast("timestamp")
     upserts = live.select(
-        F.coalesce(F.col("_s_customer_key"), generated_key("customer", F.col("customer_alternate_key")))
+        F.coalesce(F.col("_s_customer_key"), generated_key("customer", "customer_alternate_key"))
         .alias("customer_key"),
         "customer_alternate_key", "geography_key", "company_name", "contact_name", "contact_title",
         "phone", "fax",
@@ -218,7 +213,7 @@ def product_changes(changed_ids: DataFrame, products: DataFrame, lookup: DataFra
     )
     run = F.lit(run_at).cast("timestamp")
     upserts = live.select(
-        F.coalesce(F.col("_s_product_key"), generated_key("product", F.col("product_alternate_key").cast("string")))
+        F.coalesce(F.col("_s_product_key"), generated_key("product", "CAST(product_alternate_key AS STRING)"))
         .alias("product_key"),
         "product_alternate_key",
         F.col("_sup_key").alias("supplier_key"),

@@ -90,11 +90,11 @@ def resolve_references(lines: DataFrame, refs: dict[str, DataFrame]) -> DataFram
     )
     product_key = F.coalesce(
         F.col("_pl_key"),
-        F.when(F.col("_in_products"), generated_key("product", pid.cast("string"))),
+        F.when(F.col("_in_products"), generated_key("product", "CAST(CAST(product_id AS BIGINT) AS STRING)")),
     )
     customer_key = F.coalesce(
         F.col("_cl_key"),
-        F.when(F.col("_in_customers"), generated_key("customer", F.col("customer_id"))),
+        F.when(F.col("_in_customers"), generated_key("customer", "customer_id")),
     )
     return out.select(
         *lines.columns,

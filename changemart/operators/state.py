@@ -11,29 +11,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changemart.functions.images import key_part, parse_image, typed_field
+from changemart.functions.images import IMAGE_MAP
 from changemart.specs import (
     CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SourceTable, VersionedTable,
 )
 
 
-def top_one(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[Column]) -> DataFrame:
-    """The first row per key under ``order`` (ties resolved arbitrarily)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def top_one(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str]) -> DataFrame:
+    """The first row per key under ``order``, SQL sort items such as ``"updated_at DESC"``.
+
+    The ranking is written as one SQL window expression, which keeps plan
+    construction to a single call however long the ordering is.
+    """
+    rank = F.expr(
+        f"row_number() OVER (PARTITION BY {', '.join(_q(k) for k in keys)} ORDER BY {', '.join(order)})")
+    return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def table_events(log: DataFrame, spec: SourceTable) -> DataFrame:
     """Events of one source table with parsed images and key columns ``_k0.._kn``."""
-    events = log.where(F.col("source_table") == F.lit(spec.name))
-    events = events.select(
+    keys = [
+        f"coalesce(_after[{_lit(k)}], _before[{_lit(k)}]) AS _k{i}" for i, k in enumerate(spec.key)
+    ]
+    return log.where(f"source_table = {_lit(spec.name)}").selectExpr(
         "event_id", "operation", "source_timestamp", "before_data", "after_data",
-        parse_image("after_data").alias("_after"),
-        parse_image("before_data").alias("_before"),
-    )
-    for i, k in enumerate(spec.key):
-        events = events.withColumn(f"_k{i}", key_part(F.col("_after"), F.col("_before"), k))
-    return events
+        f"from_json(after_data, '{IMAGE_MAP}') AS _after",
+        f"from_json(before_data, '{IMAGE_MAP}') AS _before",
+    ).selectExpr("*", *keys)
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# SQL conversion of an image field's text, by field kind.
+_KIND_SQL = {
+    "text": "{x}",
+    "int": "try_cast({x} AS INT)",
+    "short": "try_cast({x} AS SMALLINT)",
+    "float": "try_cast({x} AS FLOAT)",
+    "decimal": "try_cast({x} AS DECIMAL(19,4))",
+    "boolean": "try_cast({x} AS BOOLEAN)",
+    "epoch_ms": "timestamp_millis(try_cast({x} AS BIGINT))",
+}
+
+
+def typed_fields_sql(image: str, spec: SourceTable) -> list[str]:
+    """SQL expressions for every typed column of an image."""
+    return [
+        _KIND_SQL[f.kind].format(x=f"{image}[{_lit(f.source)}]") + f" AS {_q(f.column)}" for f in spec.fields
+    ]
 
 
 def key_names(spec: SourceTable) -> list[str]:
@@ -57,13 +88,11 @@ def current_state(log: DataFrame, spec: SourceTable, keys: DataFrame | None = No
     if keys is not None:
         on = [n for n in names if n in keys.columns]
         events = events.join(keys.select(*on).distinct(), on, "left_semi")
-    latest = top_one(events, names, [F.col("event_id").desc()])
-    live = latest.where(F.col("after_data").isNotNull() & (F.col("operation") != F.lit("d")))
-    return live.select(
-        F.col("event_id").alias("source_event_id"),
-        F.col("operation").alias("source_operation"),
-        "source_timestamp",
-        *[typed_field(F.col("_after"), f) for f in spec.fields],
+    latest = top_one(events, names, ["event_id DESC"])
+    live = latest.where("after_data IS NOT NULL AND operation <> 'd'")
+    return live.selectExpr(
+        "event_id AS source_event_id", "operation AS source_operation", "source_timestamp",
+        *typed_fields_sql("_after", spec),
     )
 
 
@@ -87,18 +116,18 @@ def order_details_current(log: DataFrame, keys: DataFrame | None = None) -> Data
     return current_state(log, ORDER_DETAILS, keys)
 
 
-def version_order(spec: VersionedTable) -> list[Column]:
+def version_order(spec: VersionedTable) -> list[str]:
     """Newest ``updated_at`` first; ties to a tombstone, or to the open version first."""
-    order = [F.col("updated_at").desc_nulls_last()]
+    order = ["updated_at DESC NULLS LAST"]
     if spec.open_first:
-        order += [F.col("end_date").isNull().desc(), F.col("is_deleted").desc()]
+        order += ["(end_date IS NULL) DESC", "is_deleted DESC"]
     else:
-        order += [F.col("is_deleted").desc()]
+        order += ["is_deleted DESC"]
         if spec.has_end_date:
-            order += [F.col("end_date").isNull().desc()]
+            order += ["(end_date IS NULL) DESC"]
     # Rows still tied may differ; settle them the same way on every run.
     skip = set(spec.key) | {"updated_at", "is_deleted", "end_date"}
-    order += [F.col(c).asc_nulls_first() for c in spec.columns if c not in skip]
+    order += [f"{_q(c)} ASC NULLS FIRST" for c in spec.columns if c not in skip]
     return order
 
 
@@ -109,7 +138,7 @@ def latest_versions(df: DataFrame, spec: VersionedTable) -> DataFrame:
 
 def active_rows(df: DataFrame, spec: VersionedTable, open_only: bool = False) -> DataFrame:
     """Latest versions that are not tombstones; ``open_only`` also needs no end date."""
-    live = latest_versions(df, spec).where(F.col("is_deleted") == 0)
+    live = latest_versions(df, spec).where("is_deleted = 0")
     if open_only:
-        live = live.where(F.col("end_date").isNull())
+        live = live.where("end_date IS NULL")
     return live

@@ -141,7 +141,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
     if bad:
         raise UnsupportedTables(", ".join(f"{r['source_table']!r}: {r['events']}" for r in bad))
 
-    resolved = inputs.resolved(inputs.affected_lines).persist()
+    resolved = inputs.resolved(inputs.batch_lines, scoped=True).persist()
     try:
         if on_missing == "raise":
             missing = facts.unresolved_references(resolved).limit(20).collect()
@@ -156,7 +156,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
             dimensions.ship_to_candidates(resolved.where(
                 F.col("product_ok") & F.col("customer_ok") & F.col("employee_ok") & F.col("shipper_ok"))))
         new_geo = dimensions.new_geography_members(candidates, geography)
-        new_dates = dimensions.extend_calendar(inputs.affected_lines, store.table("dim_date"))
+        new_dates = dimensions.extend_calendar(inputs.batch_lines, store.table("dim_date"))
         desired = facts.desired_facts(resolved, geography, run_at)
         retracted = facts.retract_facts(store.table("fact_orders"), inputs.affected, desired, run_at)
         fact_rows = facts.fact_changes(desired, retracted, inputs.affected)
@@ -171,6 +171,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
             counts[name] = int(counter.get["n"])
     finally:
         resolved.unpersist()
+        inputs.release()
 
     if validate:
         names = ("fact_orders", "dim_customer", "dim_products", "dim_employees", "dim_shippers", "dim_geography")

@@ -152,18 +152,32 @@ class LoadInputs:
             "shipper_ids": self.read("dim_shippers"),
         }
 
-    def resolved(self, lines: DataFrame) -> DataFrame:
+    def resolved(self, lines: DataFrame, scoped: bool = False) -> DataFrame:
         """Lines with dimension keys and resolution flags.
 
-        Resolution needs to know which product and customer ids exist now; only
-        the ids of the lines themselves matter, so the state is scoped to them.
+        Resolution needs to know which product and customer ids exist now.  With
+        ``scoped`` (a batch's few lines, already persisted) the current state is
+        ranked only for the ids of those lines; otherwise for every id.
         """
-        pids = lines.select(F.col("product_id").cast("string").alias("_k0")).distinct()
-        cids = lines.select(F.col("customer_id").alias("_k0")).distinct()
-        products = state.products_current(self.log, pids)
-        customers = state.customers_current(self.log, cids)
+        if scoped:
+            pids = lines.select(F.col("product_id").cast("string").alias("_k0")).distinct()
+            cids = lines.select(F.col("customer_id").alias("_k0")).distinct()
+            products = state.products_current(self.log, pids)
+            customers = state.customers_current(self.log, cids)
+        else:
+            products, customers = self.products, self.customers
         return facts.resolve_references(lines, self.references(products, customers))
 
+    @cached_property
+    def batch_lines(self) -> DataFrame:
+        """The affected orders' current lines, persisted: every later step reuses them."""
+        return self.affected_lines.persist()
+
+    def release(self) -> None:
+        """Drop what the batch persisted."""
+        if "batch_lines" in self.__dict__:
+            self.batch_lines.unpersist()
+
     # ------------------------------------------------------------- results
     def customer_changes(self) -> DataFrame:
         return dimensions.customer_changes(
@@ -180,15 +194,17 @@ class LoadInputs:
             self.changed_ids("product"), self.changed_products, self.product_lookup,
             self.supplier_lookup, self.run_at)
 
-    def desired(self, lines: DataFrame) -> DataFrame:
-        return facts.desired_facts(self.resolved(lines), self.read("dim_geography"), self.run_at)
+    def desired(self, lines: DataFrame, scoped: bool = False) -> DataFrame:
+        return facts.desired_facts(self.resolved(lines, scoped), self.read("dim_geography"), self.run_at)
 
-    def retracted(self) -> DataFrame:
-        return facts.retract_facts(self.read("fact_orders"), self.affected, self.desired(self.affected_lines),
-                                   self.run_at)
+    def retracted(self, desired: DataFrame | None = None) -> DataFrame:
+        if desired is None:
+            desired = self.desired(self.batch_lines, scoped=True)
+        return facts.retract_facts(self.read("fact_orders"), self.affected, desired, self.run_at)
 
     def fact_changes(self) -> DataFrame:
-        return facts.fact_changes(self.desired(self.affected_lines), self.retracted(), self.affected)
+        desired = self.desired(self.batch_lines, scoped=True)
+        return facts.fact_changes(desired, self.retracted(desired), self.affected)
 
 
 def _inputs(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> LoadInputs:

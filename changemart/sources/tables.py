@@ -8,11 +8,18 @@ from changemart.session import prepare
 
 
 class Tables:
-    """The tables of one folder, each stored as ``<folder>/<name>.parquet``."""
+    """The tables of one folder, each stored as ``<folder>/<name>.parquet``.
+
+    Each table is opened once per instance, so a plan that reads a table in
+    several branches shares one relation (and one schema lookup).
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
         self.folder = folder.rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def __call__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self._opened[name]
