@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changemart.sources.tables import read_table
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
     T.StructField("pipeline_name", T.StringType(), True),
@@ -67,6 +69,7 @@ class Store:
         self.seed_dir = seed_dir.rstrip("/")
         self.work_dir = work_dir.rstrip("/")
         self._commits: list[Commit] | None = None
+        self._seeds: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------------ paths
     def _seed_path(self, name: str) -> str:
@@ -110,7 +113,9 @@ class Store:
 
     # ---------------------------------------------------------------- readers
     def seed(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._seed_path(name))
+        if name not in self._seeds:
+            self._seeds[name] = read_table(self.spark, self._seed_path(name), name)
+        return self._seeds[name]
 
     def reader(self, staged: dict[str, str] | None = None):
         """A ``name -> DataFrame`` reader of the committed tables plus ``staged`` versions.

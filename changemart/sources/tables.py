@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changemart.session import prepare
+from changemart.specs import TABLE_SCHEMAS
 
 
 class Tables:
@@ -21,5 +22,13 @@ class Tables:
 
     def __call__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            self._opened[name] = read_table(self.spark, f"{self.folder}/{name}.parquet", name)
         return self._opened[name]
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Open a stored table, with its declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(path)

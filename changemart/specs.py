@@ -216,3 +216,60 @@ WAREHOUSE_TABLES: tuple[str, ...] = (
 
 DEFAULT_PIPELINE = "warehouse_incremental"
 DEFAULT_BATCH_SIZE = 1000
+
+# Stored schemas of the tables the jobs read.  Declaring them spares every
+# reader a schema inference over file footers.
+TABLE_SCHEMAS: dict[str, str] = {
+    "cdc_messages": "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary",
+    "change_log": (
+        "event_id bigint, kafka_topic string, kafka_partition int, kafka_offset bigint, "
+        "kafka_timestamp timestamp, event_key string, before_data string, after_data string, "
+        "operation string, source_database string, source_schema string, source_table string, "
+        "source_change_lsn string, source_commit_lsn string, source_timestamp timestamp, "
+        "is_snapshot boolean, processed boolean, processed_at timestamp, ingested_at timestamp"
+    ),
+    "load_watermarks": (
+        "pipeline_name string, last_event_id bigint, initialized_at timestamp, updated_at timestamp"
+    ),
+    "dim_geography": (
+        "geography_key bigint, country string, region string, city string, postal_code string, "
+        "address string, updated_at timestamp, is_deleted tinyint"
+    ),
+    "dim_customer": (
+        "customer_key bigint, customer_alternate_key string, geography_key bigint, company_name string, "
+        "contact_name string, contact_title string, phone string, fax string, start_date timestamp, "
+        "end_date timestamp, updated_at timestamp, is_deleted tinyint"
+    ),
+    "dim_products": (
+        "product_key bigint, product_alternate_key bigint, supplier_key bigint, product_name string, "
+        "category_name string, quantity_per_unit string, unit_price decimal(19,4), units_in_stock smallint, "
+        "units_on_order smallint, reorder_level smallint, discontinued tinyint, start_date timestamp, "
+        "end_date timestamp, updated_at timestamp, is_deleted tinyint"
+    ),
+    "dim_suppliers": (
+        "supplier_key bigint, supplier_alternate_key bigint, geography_key bigint, company_name string, "
+        "contact_name string, contact_title string, phone string, fax string, home_page string, "
+        "start_date timestamp, end_date timestamp, updated_at timestamp, is_deleted tinyint"
+    ),
+    "dim_employees": (
+        "employee_key bigint, parent_employee_key bigint, employee_alternate_key bigint, reports_to bigint, "
+        "geography_key bigint, first_name string, last_name string, title string, title_of_courtesy string, "
+        "birth_date timestamp, hire_date timestamp, home_phone string, extension string, notes string, "
+        "photo_path string, start_date timestamp, end_date timestamp, updated_at timestamp, is_deleted tinyint"
+    ),
+    "dim_shippers": (
+        "shipper_key bigint, shipper_alternate_key bigint, company_name string, phone string, "
+        "updated_at timestamp, is_deleted tinyint"
+    ),
+    "dim_date": (
+        "date_key int, full_date date, calendar_year int, calendar_season int, season_name string, "
+        "month_number int, month_name string, day_number int, day_of_week int, day_of_week_name string"
+    ),
+    "fact_orders": (
+        "order_id bigint, product_key bigint, geography_key bigint, customer_key bigint, employee_key bigint, "
+        "shipper_key bigint, order_date_key int, required_date_key int, shipped_date_key int, "
+        "freight decimal(19,4), ship_name string, unit_price decimal(19,4), quantity int, discount float, "
+        "order_date timestamp, shipped_date timestamp, required_date timestamp, updated_at timestamp, "
+        "is_deleted tinyint"
+    ),
+}
