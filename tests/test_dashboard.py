@@ -20,3 +20,27 @@ def test_panel_matches_reference_sql(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["sales_lines", "top_markets", "recent_orders", "dashboard_kpis"])
 def test_panel_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(dashboard, name)(spark, odd_dir), odd_dir, load(name))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_approximate_kpis_stay_within_two_percent(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    exact = dashboard.customer_product_kpis(spark, path).collect()[0]
+    approx = dashboard.approx_customer_product_kpis(spark, path).collect()[0]
+    for name in ("buyers", "products_sold"):
+        if exact[name] < 100:
+            assert approx[name] == exact[name]
+        else:
+            assert abs(approx[name] - exact[name]) <= 0.02 * exact[name]
+
+
+def test_approximate_kpis_are_exact_for_small_sets(spark):
+    from changemart.operators import analytics
+
+    # Made-up lines: 99 buyers and 3 products, with repeats.
+    rows = [(f"C{i % 99:03d}", i % 3) for i in range(500)]
+    sales = spark.createDataFrame(rows, "customer_id string, product_id bigint")
+    got = analytics.approx_customer_product_kpis(sales).collect()[0]
+    assert (got.buyers, got.products_sold) == (99, 3)
+    empty = analytics.approx_customer_product_kpis(sales.where("false")).collect()[0]
+    assert (empty.buyers, empty.products_sold) == (0, 0)
