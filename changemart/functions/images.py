@@ -9,7 +9,7 @@ the whole job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemart.specs import Field, SourceTable
@@ -62,3 +62,14 @@ def row_key_text(after_map: Column, before_map: Column, spec: SourceTable) -> Co
     if len(parts) == 1:
         return parts[0]
     return F.concat(*[p if i == 0 else F.concat(F.lit(":"), p) for i, p in enumerate(parts)])
+
+
+def with_parsed(df: DataFrame, **parsed: Column) -> DataFrame:
+    """Add columns whose values are parsed exactly once per row.
+
+    The values pass through a one-element generator.  The optimizer inlines an
+    aliased expression into every filter and projection that uses it, which
+    would parse a JSON text once per use; a generator's output is a boundary it
+    does not inline through, so later filters on the parsed values cost nothing.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in parsed.items()]))))

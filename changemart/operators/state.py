@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changemart.functions.images import IMAGE_MAP
+from changemart.functions.images import IMAGE_MAP, with_parsed
 from changemart.specs import (
     CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SourceTable, VersionedTable,
 )
@@ -37,10 +37,12 @@ def table_events(log: DataFrame, spec: SourceTable) -> DataFrame:
     keys = [
         f"coalesce(_after[{_lit(k)}], _before[{_lit(k)}]) AS _k{i}" for i, k in enumerate(spec.key)
     ]
-    return log.where(f"source_table = {_lit(spec.name)}").selectExpr(
-        "event_id", "operation", "source_timestamp", "before_data", "after_data",
-        f"from_json(after_data, '{IMAGE_MAP}') AS _after",
-        f"from_json(before_data, '{IMAGE_MAP}') AS _before",
+    events = log.where(f"source_table = {_lit(spec.name)}").select(
+        "event_id", "operation", "source_timestamp", "before_data", "after_data")
+    return with_parsed(
+        events,
+        _after=F.expr(f"from_json(after_data, '{IMAGE_MAP}')"),
+        _before=F.expr(f"from_json(before_data, '{IMAGE_MAP}')"),
     ).selectExpr("*", *keys)
 
 
