@@ -42,8 +42,29 @@ def current_order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def _ids(df: DataFrame, column: str, alias: str, cast: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull()).select(F.col(column).cast(cast).alias(alias)).distinct()
+def _reference_table(prefix: str, id_type: str, current: DataFrame | None, stored: DataFrame,
+                     lookup: DataFrame) -> DataFrame:
+    """One row per natural id: whether it is current, whether any stored row has it, its key.
+
+    ``current`` has ``id``; ``stored`` has ``id``; ``lookup`` has ``id, key``.  The three
+    sources are unioned and grouped once, so each line joins one table per entity.
+    """
+    parts = [
+        stored.select(F.col("id").cast(id_type).alias("id"), F.lit(False).alias("cur"), F.lit(True).alias("dim"),
+                      F.lit(None).cast("bigint").alias("key")),
+        lookup.select(F.col("id").cast(id_type).alias("id"), F.lit(False).alias("cur"), F.lit(True).alias("dim"),
+                      F.col("key").cast("bigint").alias("key")),
+    ]
+    if current is not None:
+        parts.append(current.select(F.col("id").cast(id_type).alias("id"), F.lit(True).alias("cur"),
+                                    F.lit(False).alias("dim"), F.lit(None).cast("bigint").alias("key")))
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    return table.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max("cur").alias(f"{prefix}_current"), F.max("dim").alias(f"{prefix}_stored"),
+        F.max("key").alias(f"{prefix}_key"),
+    ).withColumnRenamed("id", f"{prefix}_id")
 
 
 def resolve_references(lines: DataFrame, refs: dict[str, DataFrame]) -> DataFrame:
@@ -56,55 +77,46 @@ def resolve_references(lines: DataFrame, refs: dict[str, DataFrame]) -> DataFram
     stored tables).  A product or customer resolves through any stored row or the
     current state; an employee or shipper through any stored row, or when NULL.
     """
-    cur_products = _ids(refs["products"], "product_id", "_cur_product", "bigint").withColumn("_in_products", F.lit(True))
-    cur_customers = _ids(refs["customers"], "customer_id", "_cur_customer", "string").withColumn(
-        "_in_customers", F.lit(True))
-    stored_products = refs["product_ids"].select(F.col("product_alternate_key").alias("_st_product")).distinct() \
-        .withColumn("_in_dim_products", F.lit(True))
-    stored_customers = refs["customer_ids"].select(F.col("customer_alternate_key").alias("_st_customer")).distinct() \
-        .withColumn("_in_dim_customers", F.lit(True))
-    plookup = refs["product_lookup"].select(
-        F.col("product_alternate_key").alias("_pl_id"), F.col("product_key").alias("_pl_key"))
-    clookup = refs["customer_lookup"].select(
-        F.col("customer_alternate_key").alias("_cl_id"), F.col("customer_key").alias("_cl_key"))
-    employees = refs["employees"].select(F.col("natural_key").alias("_emp_id"), F.col("key").alias("employee_key"))
-    shippers = refs["shippers"].select(F.col("natural_key").alias("_shp_id"), F.col("key").alias("shipper_key"))
-    stored_employees = refs["employee_ids"].select(F.col("employee_alternate_key").alias("_st_emp")).distinct() \
-        .withColumn("_in_dim_employees", F.lit(True))
-    stored_shippers = refs["shipper_ids"].select(F.col("shipper_alternate_key").alias("_st_shp")).distinct() \
-        .withColumn("_in_dim_shippers", F.lit(True))
-
-    pid = F.col("product_id").cast("bigint")
+    products = _reference_table(
+        "_p", "bigint", refs["products"].select(F.col("product_id").alias("id")),
+        refs["product_ids"].select(F.col("product_alternate_key").alias("id")),
+        refs["product_lookup"].select(F.col("product_alternate_key").alias("id"), F.col("product_key").alias("key")))
+    customers = _reference_table(
+        "_c", "string", refs["customers"].select(F.col("customer_id").alias("id")),
+        refs["customer_ids"].select(F.col("customer_alternate_key").alias("id")),
+        refs["customer_lookup"].select(F.col("customer_alternate_key").alias("id"),
+                                       F.col("customer_key").alias("key")))
+    employees = _reference_table(
+        "_e", "bigint", None, refs["employee_ids"].select(F.col("employee_alternate_key").alias("id")),
+        refs["employees"].select(F.col("natural_key").alias("id"), "key"))
+    shippers = _reference_table(
+        "_s", "bigint", None, refs["shipper_ids"].select(F.col("shipper_alternate_key").alias("id")),
+        refs["shippers"].select(F.col("natural_key").alias("id"), "key"))
+
     out = (
         lines
-        .join(cur_products, pid == F.col("_cur_product"), "left")
-        .join(stored_products, pid == F.col("_st_product"), "left")
-        .join(plookup, pid == F.col("_pl_id"), "left")
-        .join(cur_customers, F.col("customer_id") == F.col("_cur_customer"), "left")
-        .join(stored_customers, F.col("customer_id") == F.col("_st_customer"), "left")
-        .join(clookup, F.col("customer_id") == F.col("_cl_id"), "left")
-        .join(employees, F.col("employee_id").cast("bigint") == F.col("_emp_id"), "left")
-        .join(shippers, F.col("ship_via").cast("bigint") == F.col("_shp_id"), "left")
-        .join(stored_employees, F.col("employee_id").cast("bigint") == F.col("_st_emp"), "left")
-        .join(stored_shippers, F.col("ship_via").cast("bigint") == F.col("_st_shp"), "left")
+        .join(products, F.col("product_id").cast("bigint") == F.col("_p_id"), "left")
+        .join(customers, F.col("customer_id") == F.col("_c_id"), "left")
+        .join(employees, F.col("employee_id").cast("bigint") == F.col("_e_id"), "left")
+        .join(shippers, F.col("ship_via").cast("bigint") == F.col("_s_id"), "left")
     )
     product_key = F.coalesce(
-        F.col("_pl_key"),
-        F.when(F.col("_in_products"), generated_key("product", "CAST(CAST(product_id AS BIGINT) AS STRING)")),
+        F.col("_p_key"),
+        F.when(F.col("_p_current"), generated_key("product", "CAST(CAST(product_id AS BIGINT) AS STRING)")),
     )
     customer_key = F.coalesce(
-        F.col("_cl_key"),
-        F.when(F.col("_in_customers"), generated_key("customer", "customer_id")),
+        F.col("_c_key"),
+        F.when(F.col("_c_current"), generated_key("customer", "customer_id")),
     )
     return out.select(
         *lines.columns,
         product_key.alias("product_key"), customer_key.alias("customer_key"),
-        "employee_key", "shipper_key",
-        (F.col("_in_products").isNotNull() | F.col("_in_dim_products").isNotNull()).alias("product_ok"),
+        F.col("_e_key").alias("employee_key"), F.col("_s_key").alias("shipper_key"),
+        F.coalesce(F.col("_p_current") | F.col("_p_stored"), F.lit(False)).alias("product_ok"),
         (F.col("customer_id").isNotNull()
-         & (F.col("_in_customers").isNotNull() | F.col("_in_dim_customers").isNotNull())).alias("customer_ok"),
-        (F.col("employee_id").isNull() | F.col("_in_dim_employees").isNotNull()).alias("employee_ok"),
-        (F.col("ship_via").isNull() | F.col("_in_dim_shippers").isNotNull()).alias("shipper_ok"),
+         & F.coalesce(F.col("_c_current") | F.col("_c_stored"), F.lit(False))).alias("customer_ok"),
+        (F.col("employee_id").isNull() | F.coalesce(F.col("_e_stored"), F.lit(False))).alias("employee_ok"),
+        (F.col("ship_via").isNull() | F.coalesce(F.col("_s_stored"), F.lit(False))).alias("shipper_ok"),
     )
 
 
