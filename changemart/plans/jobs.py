@@ -108,7 +108,8 @@ def advance_frame(spark: SparkSession, result: Advance) -> DataFrame:
 # -------------------------------------------------------- incremental load
 LOAD_SUMMARY = (
     "batch_id bigint, low_event_id bigint, high_event_id bigint, events bigint, "
-    "customers bigint, products bigint, geographies bigint, dates bigint, facts bigint, marked bigint"
+    "customers bigint, products bigint, geographies bigint, dates bigint, facts bigint, marked bigint, "
+    "held_orders bigint"
 )
 
 
@@ -125,6 +126,12 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
     ``high``).  Order: checks, geography, calendar, customers, products, facts;
     the staged result is validated and only then committed with the watermark.
     Returns a summary, or None when nothing is pending.
+
+    A line whose product, customer, employee or shipper cannot be resolved aborts
+    the batch (``on_missing="raise"``).  With ``on_missing="report"`` the orders
+    holding such lines are held back: their stored facts stay as they are, the
+    rest of the batch is applied, and ``held_orders`` counts them
+    (``unresolved_fact_references`` lists the lines).
     """
     run_at = run_at or utc_now()
     log_df = store.change_log()
@@ -142,24 +149,33 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
         raise UnsupportedTables(", ".join(f"{r['source_table']!r}: {r['events']}" for r in bad))
 
     resolved = inputs.resolved(inputs.batch_lines, scoped=True).persist()
+    held_orders = 0
     try:
+        unresolved = facts.unresolved_references(resolved)
         if on_missing == "raise":
-            missing = facts.unresolved_references(resolved).limit(20).collect()
+            missing = unresolved.limit(20).collect()
             if missing:
                 raise UnresolvedReferences("; ".join(
                     f"order {r['order_id']} product {r['product_id']}: {r['reference']}={r['missing_value']}"
                     for r in missing))
+            orders, lines = inputs.affected, resolved
+        else:
+            held = unresolved.select(F.col("order_id").cast("bigint").alias("order_id")).distinct()
+            held_orders = _count(held)
+            orders = inputs.affected.join(held, "order_id", "left_anti")
+            held_ids = held.select(F.col("order_id").alias("_held_order"))
+            lines = resolved.join(held_ids, F.col("order_id").cast("bigint") == F.col("_held_order"), "left_anti")
         geography = store.table("dim_geography")
         customers = inputs.customer_changes()
         products = inputs.product_changes()
         candidates = dimensions.customer_address_candidates(inputs.changed_customers).unionByName(
-            dimensions.ship_to_candidates(resolved.where(
+            dimensions.ship_to_candidates(lines.where(
                 F.col("product_ok") & F.col("customer_ok") & F.col("employee_ok") & F.col("shipper_ok"))))
         new_geo = dimensions.new_geography_members(candidates, geography)
-        new_dates = dimensions.extend_calendar(inputs.batch_lines, store.table("dim_date"))
-        desired = facts.desired_facts(resolved, geography, run_at)
-        retracted = facts.retract_facts(store.table("fact_orders"), inputs.affected, desired, run_at)
-        fact_rows = facts.fact_changes(desired, retracted, inputs.affected)
+        new_dates = dimensions.extend_calendar(lines, store.table("dim_date"))
+        desired = facts.desired_facts(lines, geography, run_at)
+        retracted = facts.retract_facts(store.table("fact_orders"), orders, desired, run_at)
+        fact_rows = facts.fact_changes(desired, retracted, orders)
 
         batch_id = store.next_batch_id()
         staged: dict[str, str] = {}
@@ -176,7 +192,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
     if validate:
         names = ("fact_orders", "dim_customer", "dim_products", "dim_employees", "dim_shippers", "dim_geography")
         read = store.reader(staged)
-        scope = {"orders": inputs.affected, "customers": inputs.changed_ids("customer"),
+        scope = {"orders": orders, "customers": inputs.changed_ids("customer"),
                  "products": inputs.changed_ids("product")}
         quality.enforce(quality.validate_incremental_warehouse({n: read(n) for n in names}, scope))
 
@@ -193,7 +209,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
         "batch_id": batch_id, "low_event_id": low, "high_event_id": high_id, "events": events,
         "customers": counts["dim_customer"], "products": counts["dim_products"],
         "geographies": counts["dim_geography"], "dates": counts["dim_date"],
-        "facts": counts["fact_orders"], "marked": marked,
+        "facts": counts["fact_orders"], "marked": marked, "held_orders": held_orders,
     }
 
 

@@ -124,3 +124,20 @@ def test_refresh_replaces_tables_with_equal_counts(spark, tiny_dir):
     assert all(r.matches for r in report) and len(report) == 8
     for r in report:
         assert store.table(r.table_name).count() == r.source_rows
+
+
+def test_report_mode_holds_back_orders_with_unresolved_lines(spark):
+    folder = data_dir("sf0.1")
+    store = fresh(spark, folder)
+    inputs = LoadInputs(store.table, run_at=RUN_AT, log=store.change_log(), watermarks=store.watermarks())
+    from changemart.operators import facts
+
+    held = {r.order_id for r in facts.unresolved_references(
+        inputs.resolved(inputs.affected_lines, scoped=True)).select("order_id").distinct().collect()}
+    assert held, "the tables hold unresolved lines"
+    with pytest.raises(loading.UnresolvedReferences):
+        jobs.load_batch(fresh(spark, folder), run_at=RUN_AT)
+    before = store.table("fact_orders").where(F.col("order_id").isin(list(held))).count()
+    summary = jobs.load_batch(store, run_at=RUN_AT, on_missing="report")
+    assert summary["held_orders"] == len(held)
+    assert store.table("fact_orders").where(F.col("order_id").isin(list(held))).count() == before
