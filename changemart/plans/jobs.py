@@ -204,7 +204,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
         result = advance(store, pipeline, high=high, staged=staged, batch_id=batch_id, at=run_at)
         marked = result.marked
         high_id = result.last_event_id
-    events = _count(inputs.pending.select("event_id"))
+    events = marked if not everything else _count(inputs.pending.select("event_id"))
     return {
         "batch_id": batch_id, "low_event_id": low, "high_event_id": high_id, "events": events,
         "customers": counts["dim_customer"], "products": counts["dim_products"],
