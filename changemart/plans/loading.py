@@ -43,14 +43,17 @@ class LoadInputs:
 
     ``log`` and ``watermarks`` default to ``read("change_log")`` and
     ``read("load_watermarks")``.  ``high`` bounds the batch (events at or below it),
-    ``everything`` treats the whole log as pending (a rebuild).
+    ``everything`` treats the whole log as pending (a rebuild).  With
+    ``keep_scope`` the batch's small key sets (changed ids, affected orders) are
+    persisted, since every step of a load reuses them; ``release`` drops them.
     """
 
     def __init__(self, read: Callable[[str], DataFrame], run_at: datetime | None = None,
                  pipeline: str = DEFAULT_PIPELINE, log: DataFrame | None = None,
                  watermarks: DataFrame | None = None, low: int | None = None,
-                 high: int | None = None, everything: bool = False):
+                 high: int | None = None, everything: bool = False, keep_scope: bool = False):
         self.read = read
+        self.keep_scope = keep_scope
         self.run_at = run_at or utc_now()
         self.pipeline = pipeline
         self._log = log
@@ -85,16 +88,19 @@ class LoadInputs:
         return events
 
     # ---------------------------------------------------------------- scope
+    def _kept(self, df: DataFrame) -> DataFrame:
+        return df.persist() if self.keep_scope else df
+
     @cached_property
     def changed(self) -> DataFrame:
-        return incremental.changed_dimension_keys(self.pending)
+        return self._kept(incremental.changed_dimension_keys(self.pending))
 
     def changed_ids(self, entity: str) -> DataFrame:
         return self.changed.where(F.col("entity") == entity).select("natural_key")
 
     @cached_property
     def affected(self) -> DataFrame:
-        return incremental.affected_orders(self.pending)
+        return self._kept(incremental.affected_orders(self.pending))
 
     # ---------------------------------------------------------------- state
     @cached_property
@@ -111,11 +117,13 @@ class LoadInputs:
 
     @cached_property
     def changed_customers(self) -> DataFrame:
-        return state.customers_current(self.log, self.changed_ids("customer").select(F.col("natural_key").alias("_k0")))
+        return self._kept(state.customers_current(
+            self.log, self.changed_ids("customer").select(F.col("natural_key").alias("_k0"))))
 
     @cached_property
     def changed_products(self) -> DataFrame:
-        return state.products_current(self.log, self.changed_ids("product").select(F.col("natural_key").alias("_k0")))
+        return self._kept(state.products_current(
+            self.log, self.changed_ids("product").select(F.col("natural_key").alias("_k0"))))
 
     @cached_property
     def affected_lines(self) -> DataFrame:
@@ -175,8 +183,9 @@ class LoadInputs:
 
     def release(self) -> None:
         """Drop what the batch persisted."""
-        if "batch_lines" in self.__dict__:
-            self.batch_lines.unpersist()
+        for name in ("batch_lines", "changed", "affected", "changed_customers", "changed_products"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
 
     # ------------------------------------------------------------- results
     def customer_changes(self) -> DataFrame:
