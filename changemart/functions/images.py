@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemart.specs import Field, SourceTable
+from changemart.specs import SourceTable
 
 IMAGE_MAP = "map<string,string>"
 
@@ -27,30 +27,6 @@ def image_field(image_map: Column, name: str) -> Column:
     return image_map.getItem(name)
 
 
-def typed(text: Column, kind: str) -> Column:
-    """Convert a field's text to the Spark type named by ``kind``."""
-    if kind == "text":
-        return text
-    if kind == "int":
-        return text.try_cast("int")
-    if kind == "short":
-        return text.try_cast("smallint")
-    if kind == "float":
-        return text.try_cast("float")
-    if kind == "decimal":
-        return text.try_cast("decimal(19,4)")
-    if kind == "boolean":
-        return text.try_cast("boolean")
-    if kind == "epoch_ms":
-        return F.timestamp_millis(text.try_cast("bigint"))
-    raise ValueError(f"unknown field kind {kind!r}")
-
-
-def typed_field(image_map: Column, field: Field) -> Column:
-    """One typed column of an image, named as the field's target column."""
-    return typed(image_field(image_map, field.source), field.kind).alias(field.column)
-
-
 def key_part(after_map: Column, before_map: Column, name: str) -> Column:
     """A key field from the after image, else from the before image, as text."""
     return F.coalesce(image_field(after_map, name), image_field(before_map, name))

@@ -71,11 +71,6 @@ def identity(parts: list[str]) -> Column:
     return F.expr(identity_sql([f"`{p}`" for p in parts]))
 
 
-def normalized_part(text: str) -> Column:
-    """One normalized part of a named column."""
-    return F.expr(normalized_part_sql(f"`{text}`"))
-
-
 def geography_key(identity_column: str = "identity") -> Column:
     """The generated key of a geography identity column."""
     return generated_key("geography", f"`{identity_column}`")

@@ -119,7 +119,8 @@ def _count(df: DataFrame) -> int:
 
 def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None = None,
                high: int | None = None, run_at: datetime | None = None,
-               on_missing: str = "raise", validate: bool = True, everything: bool = False) -> dict | None:
+               on_missing: str = "raise", validate: bool = True, everything: bool = False,
+               unsupported: str = "raise") -> dict | None:
     """Apply one batch of pending events to the warehouse and commit it.
 
     The batch is every pending event (or the ``limit`` smallest, or those up to
@@ -127,11 +128,17 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
     the staged result is validated and only then committed with the watermark.
     Returns a summary, or None when nothing is pending.
 
+    Events of tables the loader does not handle abort the batch; a rebuild passes
+    ``unsupported="skip"`` to replay the supported tables only (the others
+    cannot change the warehouse).
+
     A line whose product, customer, employee or shipper cannot be resolved aborts
     the batch (``on_missing="raise"``).  With ``on_missing="report"`` the orders
     holding such lines are held back: their stored facts stay as they are, the
     rest of the batch is applied, and ``held_orders`` counts them
-    (``unresolved_fact_references`` lists the lines).
+    (``unresolved_fact_references`` lists the lines).  In that mode a product
+    whose supplier is unknown is stored without a supplier key instead of
+    aborting the batch.
     """
     run_at = run_at or utc_now()
     log_df = store.change_log()
@@ -146,7 +153,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
                         low=low, high=high, everything=everything, keep_scope=True)
     try:
         bad = incremental.unsupported_tables(inputs.pending).collect()
-        if bad:
+        if bad and unsupported == "raise":
             raise UnsupportedTables(", ".join(f"{r['source_table']!r}: {r['events']}" for r in bad))
 
         resolved = inputs.resolved(inputs.batch_lines, scoped=True).persist()
@@ -168,7 +175,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
                 lines = resolved.join(held_ids, F.col("order_id").cast("bigint") == F.col("_held_order"), "left_anti")
             geography = store.table("dim_geography")
             customers = inputs.customer_changes()
-            products = inputs.product_changes()
+            products = inputs.product_changes(check_suppliers=on_missing == "raise")
             candidates = dimensions.customer_address_candidates(inputs.changed_customers).unionByName(
                 dimensions.ship_to_candidates(lines.where(
                     F.col("product_ok") & F.col("customer_ok") & F.col("employee_ok") & F.col("shipper_ok"))))
@@ -363,11 +370,13 @@ def rebuild_warehouse_from_log(spark: SparkSession, tables_dir: str, run_at: dat
     """Replay the whole change log into new warehouse versions.
 
     Stored members keep their keys; every source row's current state becomes a
-    new version and deleted rows become tombstones.  Lines that cannot be
-    resolved are left out and reported by ``unresolved_fact_references``.
+    new version and deleted rows become tombstones.  Orders with lines that
+    cannot be resolved are held back and reported by
+    ``unresolved_fact_references``; events of other tables are skipped.
     """
     store = open_store(spark, tables_dir, work_dir, "rebuild")
-    summary = load_batch(store, run_at=run_at, on_missing=on_missing, validate=False, everything=True)
+    summary = load_batch(store, run_at=run_at, on_missing=on_missing, validate=False, everything=True,
+                         unsupported="skip")
     return summary_frame(spark, [summary] if summary else [])
 
 

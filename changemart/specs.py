@@ -34,11 +34,6 @@ class SourceTable:
     fields: tuple[Field, ...]
     topic_suffix: str = ""
 
-    @property
-    def key_columns(self) -> tuple[str, ...]:
-        by_source = {f.source: f.column for f in self.fields}
-        return tuple(by_source[k] for k in self.key)
-
 
 CUSTOMERS = SourceTable(
     name="Customers",

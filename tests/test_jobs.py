@@ -141,3 +141,11 @@ def test_report_mode_holds_back_orders_with_unresolved_lines(spark):
     summary = jobs.load_batch(store, run_at=RUN_AT, on_missing="report")
     assert summary["held_orders"] == len(held)
     assert store.table("fact_orders").where(F.col("order_id").isin(list(held))).count() == before
+
+
+def test_rebuild_replays_supported_tables_even_with_junk_events(spark, odd_dir):
+    store = fresh(spark, odd_dir)
+    summary = jobs.load_batch(store, run_at=RUN_AT, on_missing="report", validate=False, everything=True,
+                              unsupported="skip")
+    assert summary["facts"] > 0 and summary["customers"] > 0
+    assert len(store.commits()) == 1 and store.commits()[0].pipeline_name is None
