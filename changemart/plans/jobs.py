@@ -271,12 +271,14 @@ def conform(df: DataFrame, like: DataFrame, run_at: datetime) -> DataFrame:
     return df.select(*cols)
 
 
-def refresh(store: Store, source: Store | None = None, run_at: datetime | None = None) -> DataFrame:
+def refresh(store: Store, source: Store | None = None, run_at: datetime | None = None,
+            validate: bool = False) -> DataFrame:
     """Replace every warehouse table with a conformed snapshot, checking row counts.
 
     Each table is written as a new base version while the old one stays visible;
-    one commit switches all of them.  Returns ``table_name, source_rows,
-    written_rows, matches``.
+    one commit switches all of them.  With ``validate`` the staged tables must
+    pass ``validate_initial_load`` before the commit.  Returns ``table_name,
+    source_rows, written_rows, matches``.
     """
     run_at = run_at or utc_now()
     source = source or store
@@ -295,6 +297,9 @@ def refresh(store: Store, source: Store | None = None, run_at: datetime | None =
     mismatched = [r for r in report if not r[3]]
     if mismatched:
         raise RuntimeError(f"row counts differ after refresh: {mismatched}")
+    if validate:
+        quality.enforce(quality.validate_initial_load(
+            {name: store.version(name, replaced[name]) for name in WAREHOUSE_TABLES}))
     store.commit(Commit(batch_id=batch_id, replaced=replaced, committed_at=run_at))
     return store.spark.createDataFrame(
         report, "table_name string, source_rows bigint, written_rows bigint, matches boolean")
@@ -353,9 +358,13 @@ def drain_change_backlog(spark: SparkSession, tables_dir: str, pipeline: str = D
 
 
 def full_warehouse_refresh(spark: SparkSession, tables_dir: str, run_at: datetime | None = None,
-                           work_dir: str | None = None) -> DataFrame:
-    """Replace every warehouse table with a conformed snapshot of the seed warehouse."""
-    return refresh(open_store(spark, tables_dir, work_dir, "refresh"), run_at=run_at)
+                           work_dir: str | None = None, validate: bool = False) -> DataFrame:
+    """Replace every warehouse table with a conformed snapshot of the seed warehouse.
+
+    ``validate`` checks the new tables (row counts, duplicate fact keys, unresolved
+    references) before switching to them and fails on any violation.
+    """
+    return refresh(open_store(spark, tables_dir, work_dir, "refresh"), run_at=run_at, validate=validate)
 
 
 def compact_warehouse(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

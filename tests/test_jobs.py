@@ -149,3 +149,12 @@ def test_rebuild_replays_supported_tables_even_with_junk_events(spark, odd_dir):
                               unsupported="skip")
     assert summary["facts"] > 0 and summary["customers"] > 0
     assert len(store.commits()) == 1 and store.commits()[0].pipeline_name is None
+
+
+def test_refresh_with_validation_fails_on_the_delivered_orphans(spark, tiny_dir):
+    from changemart.operators.quality import ValidationFailed
+
+    store = fresh(spark, tiny_dir)
+    with pytest.raises(ValidationFailed):
+        jobs.refresh(store, run_at=RUN_AT, validate=True)
+    assert store.commits() == []
