@@ -10,6 +10,8 @@ the k survivors afterwards.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,14 +38,22 @@ def sales_lines(
 
     Facts are resolved to their latest version across all months before any
     filter.  Each optional filter matches exactly; a NULL value never matches.
+
+    With a filter, only lines that have some stored version passing it can
+    qualify (their latest version must pass it), so those lines are picked first
+    and only their versions are ranked; the year becomes an order-date range
+    that reaches the Parquet scan.
     """
-    live = active_rows(facts, FACT_ORDERS)
     geo = latest_versions(geography, DIM_GEOGRAPHY).select(
         "geography_key", F.col("country").alias("ship_country"))
     prod = latest_versions(products, DIM_PRODUCTS).select(
         "product_key", F.col("product_alternate_key").alias("product_id"), "category_name")
     cust = latest_versions(customers, DIM_CUSTOMER).select(
         "customer_key", F.col("customer_alternate_key").alias("customer_id"))
+    if year is not None or country is not None or category is not None:
+        facts = facts.join(_candidate_lines(facts, geo, prod, year, country, category),
+                           ["order_id", "product_key"], "left_semi")
+    live = active_rows(facts, FACT_ORDERS)
     lines = (
         live.select(
             "order_id", "product_key", "customer_key", "geography_key", "order_date",
@@ -69,6 +79,23 @@ def sales_lines(
     return lines
 
 
+def _candidate_lines(facts: DataFrame, geo: DataFrame, prod: DataFrame, year: int | None,
+                     country: str | None, category: str | None) -> DataFrame:
+    """Keys of lines with at least one stored version that passes every filter."""
+    rows = facts.select("order_id", "product_key", "geography_key", "order_date")
+    if year is not None:
+        start = datetime(int(year), 1, 1, tzinfo=timezone.utc)
+        end = datetime(int(year) + 1, 1, 1, tzinfo=timezone.utc)
+        rows = rows.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end)))
+    if country is not None:
+        keys = geo.where(F.col("ship_country") == F.lit(country)).select("geography_key")
+        rows = rows.join(keys, "geography_key", "left_semi")
+    if category is not None:
+        keys = prod.where(F.col("category_name") == F.lit(category)).select("product_key")
+        rows = rows.join(keys, "product_key", "left_semi")
+    return rows.select("order_id", "product_key").distinct()
+
+
 def _net_sum() -> Column:
     return F.sum("net").cast(NET_TYPE)
 

@@ -44,3 +44,27 @@ def test_approximate_kpis_are_exact_for_small_sets(spark):
     assert (got.buyers, got.products_sold) == (99, 3)
     empty = analytics.approx_customer_product_kpis(sales.where("false")).collect()[0]
     assert (empty.buyers, empty.products_sold) == (0, 0)
+
+
+FILTERS = [
+    {"year": 2024}, {"year": 2025, "country": "Germany"}, {"category": "Beverages"},
+    {"country": "Germany", "category": "Seafood"}, {"year": 1990},
+]
+
+
+def _filtered_sql(filters):
+    conditions = []
+    if "year" in filters:
+        conditions.append(f"order_year = {filters['year']}")
+    if "country" in filters:
+        conditions.append(f"ship_country = '{filters['country']}'")
+    if "category" in filters:
+        conditions.append(f"category_name = '{filters['category']}'")
+    return f"SELECT * FROM ({load('sales_lines')}) WHERE " + " AND ".join(conditions)
+
+
+@pytest.mark.parametrize("filters", FILTERS)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_filtered_sales_lines(spark, request, folder, filters):
+    path = request.getfixturevalue(folder)
+    assert_same(dashboard.sales_lines(spark, path, **filters), path, _filtered_sql(filters))
