@@ -34,9 +34,15 @@ def count_batch(store: Store, batch: DataFrame, epoch: int, pipeline: str = MONI
         .select(*POSITION, "timestamp", "op").dropDuplicates(POSITION)
     )
     if store.has_table("seen_positions"):
-        bounds = changes.groupBy("topic", "partition").agg(F.min("offset").alias("_low"))
-        seen = (store.table("seen_positions").join(F.broadcast(bounds), ["topic", "partition"])
-                .where(F.col("offset") >= F.col("_low")).select(*POSITION))
+        # Lowest offset per topic partition, a handful of rows: a literal predicate
+        # lets the scan of seen positions skip everything below it.
+        bounds = changes.groupBy("topic", "partition").agg(F.min("offset").alias("_low")).collect()
+        predicate = F.lit(False)
+        for b in bounds:
+            predicate = predicate | ((F.col("topic") == F.lit(b["topic"]))
+                                     & (F.col("partition") == F.lit(b["partition"]))
+                                     & (F.col("offset") >= F.lit(b["_low"])))
+        seen = store.table("seen_positions").where(predicate).select(*POSITION)
         changes = changes.join(seen, POSITION, "left_anti")
     changes = changes.persist()
     try:
