@@ -320,6 +320,20 @@ def compact(store: Store) -> dict[str, str]:
     return replaced
 
 
+def compact_log(store: Store) -> str:
+    """Fold committed processed marks into a new base of the change log.
+
+    Readers of the log then scan it alone instead of joining every mark ever
+    committed.  The rows and their flags stay exactly as readers saw them.
+    Returns the written version.
+    """
+    batch_id = store.next_batch_id()
+    current = store.change_log()
+    version = store.stage("change_log", current, batch_id, like=current)
+    store.commit(Commit(batch_id=batch_id, replaced={"change_log": version}))
+    return version
+
+
 # ---------------------------------------------------------- (spark, dir) API
 def bootstrap_watermark(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE,
                         work_dir: str | None = None) -> DataFrame:
@@ -374,6 +388,17 @@ def compact_warehouse(spark: SparkSession, tables_dir: str, work_dir: str | None
     return store.version("fact_orders", versions["fact_orders"])
 
 
+def compact_change_log(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE,
+                       work_dir: str | None = None) -> DataFrame:
+    """Commit the loader's next batch bounds, then fold all processed marks into the log.
+
+    Returns the compacted log as written; its flags equal those read before.
+    """
+    store = open_store(spark, tables_dir, work_dir, "compact-log")
+    advance(store, pipeline)
+    return store.version("change_log", compact_log(store))
+
+
 def rebuild_warehouse_from_log(spark: SparkSession, tables_dir: str, run_at: datetime | None = None,
                                work_dir: str | None = None, on_missing: str = "report") -> DataFrame:
     """Replay the whole change log into new warehouse versions.

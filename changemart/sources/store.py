@@ -173,10 +173,20 @@ class Store:
         except KeyError:
             return False
 
+    def base_batch(self, name: str) -> int:
+        """The batch that last replaced a table (0 for the seed)."""
+        replaced = [c.batch_id for c in self.commits() if name in c.replaced]
+        return max(replaced) if replaced else 0
+
     def change_log(self) -> DataFrame:
-        """The change log with the processed flags of committed batches applied."""
+        """The change log with the processed flags of committed batches applied.
+
+        Marks committed before the log's last replacement are already folded into
+        that replacement and are not joined again.
+        """
         log = self.table("change_log")
-        marks = [self._marks_path(c.marks) for c in self.commits() if c.marks]
+        base = self.base_batch("change_log")
+        marks = [self._marks_path(c.marks) for c in self.commits() if c.marks and c.batch_id > base]
         if not marks:
             return log
         marked = (

@@ -158,3 +158,16 @@ def test_refresh_with_validation_fails_on_the_delivered_orphans(spark, tiny_dir)
     with pytest.raises(ValidationFailed):
         jobs.refresh(store, run_at=RUN_AT, validate=True)
     assert store.commits() == []
+
+
+def test_log_compaction_keeps_rows_and_flags(spark, tiny_dir):
+    store = fresh(spark, tiny_dir)
+    jobs.advance(store, "warehouse_incremental")
+    jobs.bootstrap(store, "new_loader")
+    before = sorted(map(tuple, store.change_log().select("event_id", "processed", "processed_at").collect()))
+    jobs.compact_log(store)
+    after = store.change_log()
+    assert "Join" not in after._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, after.select("event_id", "processed", "processed_at").collect())) == before
+    jobs.advance(store, "warehouse_incremental")
+    assert store.change_log().count() == len(before)
