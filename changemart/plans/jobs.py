@@ -158,6 +158,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
 
         resolved = inputs.resolved(inputs.batch_lines, scoped=True).persist()
         held_orders = 0
+        desired = None
         try:
             unresolved = facts.unresolved_references(resolved)
             if on_missing == "raise":
@@ -181,7 +182,8 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
                     F.col("product_ok") & F.col("customer_ok") & F.col("employee_ok") & F.col("shipper_ok"))))
             new_geo = dimensions.new_geography_members(candidates, geography)
             new_dates = dimensions.extend_calendar(lines, store.table("dim_date"))
-            desired = facts.desired_facts(lines, geography, run_at)
+            # The batch's desired facts feed both the new versions and the retractions.
+            desired = facts.desired_facts(lines, geography, run_at).persist()
             retracted = facts.retract_facts(store.table("fact_orders"), orders, desired, run_at)
             fact_rows = facts.fact_changes(desired, retracted, orders)
 
@@ -195,6 +197,8 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
                 counts[name] = int(counter.get["n"])
         finally:
             resolved.unpersist()
+            if desired is not None:
+                desired.unpersist()
 
         if validate:
             names = ("fact_orders", "dim_customer", "dim_products", "dim_employees", "dim_shippers", "dim_geography")
