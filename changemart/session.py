@@ -7,6 +7,7 @@ they use a fresh folder under the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,9 +28,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder named by ``spark.checkpoint.dir``.
 
     It is the only place a job writes without being told where, so it must be set
-    for the cluster (or by a test for its local session).
+    for the cluster.  A session on one machine that has none gets a scratch folder.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local["):
+        root = tempfile.mkdtemp(prefix="changemart-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; give the job an output folder or set it"
