@@ -148,6 +148,16 @@ def _closest(pair: dict, k: int) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, found))
 
 
+def _merged(query: np.ndarray, row: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The k nearest different rows of each query among what several buckets gave."""
+    order = np.lexsort((row, distance, query))
+    query, row, distance = query[order], row[order], distance[order]
+    again = np.concatenate([[False], (query[1:] == query[:-1]) & (row[1:] == row[:-1])])
+    query, row, distance = query[~again], row[~again], distance[~again]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], row[best], distance[best]
+
+
 def nearest(
     queries: DataFrame,
     rows: DataFrame,
@@ -179,7 +189,7 @@ def nearest(
     stored = _stored(spread(whole.where(fits), whole.count(), ROWS_PER_PARTITION), index)
     probes = _probes(spread(asked.where(fits), asked.count(), ROWS_PER_PARTITION), index, recall)
     pairs = probes.join(stored.select("bucket", F.col("ids").alias("row_ids"), F.col("data").alias("row_data")), "bucket")
-    found = scored(pairs, lambda pair: _closest(pair, k), ("query_id", "vec_id", "score"), ("long", "long", "double"))
+    found = scored(pairs, lambda pair: _closest(pair, k), ("query_id", "vec_id", "score"), ("long", "long", "double"), lambda *found: _merged(*found, k))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy("score", "vec_id"))
     merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     return merged.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

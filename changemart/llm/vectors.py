@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 2048
+#: Results that a task holds back to combine them.
+HELD_ROWS = 1 << 20
 
 
 def usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -47,14 +49,37 @@ def matrix_of(data: bytes, size: int) -> np.ndarray:
     return np.frombuffer(data, np.float64).reshape(-1, size)
 
 
-def scored(pairs: DataFrame, score: Callable[[dict], tuple[np.ndarray, ...]], names: tuple[str, ...], kinds: tuple[str, ...]) -> DataFrame:
-    """Apply ``score`` to each pair of blocks; it returns one array per named column."""
+def scored(
+    pairs: DataFrame,
+    score: Callable[[dict], tuple[np.ndarray, ...]],
+    names: tuple[str, ...],
+    kinds: tuple[str, ...],
+    combine: Callable[..., tuple[np.ndarray, ...]] | None = None,
+) -> DataFrame:
+    """Apply ``score`` to each pair of blocks; it returns one array per named column.
+
+    ``combine`` reduces a task's results before they are shuffled.  It is applied
+    whenever ``HELD_ROWS`` rows wait, and what it can't reduce is passed on.
+    """
     types = {"long": pa.int64(), "double": pa.float64()}
 
+    def rows(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(columns, kinds)], list(names))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             for row in range(batch.num_rows):
                 columns = score({name: batch.column(name)[row].as_py() for name in batch.schema.names})
-                yield pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(columns, kinds)], list(names))
+                if combine is None:
+                    yield rows(columns)
+                    continue
+                held.append(columns)
+                if sum(len(columns[0]) for columns in held) > HELD_ROWS:
+                    held = [combine(*map(np.concatenate, zip(*held)))]
+                    if len(held[0][0]) > HELD_ROWS // 2:
+                        yield rows(held.pop())
+        if held:
+            yield rows(combine(*map(np.concatenate, zip(*held))))
 
     return pairs.mapInArrow(run, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
