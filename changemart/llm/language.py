@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changemart.llm.pages import main_text
-from changemart.llm.tasks import by_slices, settled, small
+from changemart.llm.tasks import by_slices, lean_batches, settled, small
 
 #: Documents with a known language, those with the smallest id hashes, that train
 #: the text model.
@@ -69,7 +69,7 @@ def _read(pages: DataFrame, languages: list[str], model: np.ndarray) -> DataFram
         )
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
+    return lean_batches(pages).select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
         by_slices(work), f"page_id {kind}, url string, declared string, chances array<double>"
     )
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changemart.llm.tasks import by_slices
+from changemart.llm.tasks import by_slices, lean_batches
 
 #: A block with more than this share of its characters in links is boilerplate.
 LINK_DENSITY = 0.5
@@ -199,6 +199,6 @@ def page_texts(pages: DataFrame) -> DataFrame:
         )
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
+    return lean_batches(pages).select("page_id", F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
         by_slices(work), f"page_id {kind}, url string, text string, n_chars long"
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from changemart.llm import tagger
 from changemart.llm.tagger import KINDS, Tagger
-from changemart.llm.tasks import by_slices
+from changemart.llm.tasks import by_slices, lean_batches
 
 Span = tuple[int, int, str]
 
@@ -206,7 +206,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     kind = docs.schema[id_column].dataType.simpleString()
     counts = ", ".join(f"n_{k} long" for k in KINDS)
-    return docs.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(
+    return lean_batches(docs).select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(
         by_slices(work), f"`{id_column}` {kind}, {counts}, base_sha256 string, spans string"
     )
 
@@ -227,11 +227,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """
     model = trained()
 
-    @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
         values = texts.to_pylist()
         found = find([text or "" for text in values], model)
         return pa.array([text and _masked(text, spans) for text, (_, spans) in zip(values, found)], pa.string())
 
-    masked = docs.withColumn("text", mask(F.col("text")))
+    masked = lean_batches(docs).withColumn("text", F.arrow_udf(mask, "string").asNondeterministic()(F.col("text")))
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked

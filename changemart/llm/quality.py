@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemart.llm.tasks import settled, small
+from changemart.llm.tasks import lean_batches, settled, small
 
 CLASSES = 40
 ORDER = 4
@@ -149,15 +149,13 @@ def surprise(model: np.ndarray, text: Column, df: DataFrame) -> Column:
     """Mean bits of surprise per character of each text; null for null and empty texts."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         bits = shared.value
-        return pa.array(
-            [sum(float(bits[codes].sum()) for codes in _codes(text)) / len(text) if text else None for text in texts.to_pylist()],
-            pa.float64(),
-        )
+        each = (text.as_py() for text in texts)
+        return pa.array([sum(float(bits[codes].sum()) for codes in _codes(text)) / len(text) if text else None for text in each], pa.float64())
 
-    return score(text.cast("string"))
+    # Not marked deterministic, so that a filter on the result does not score texts twice.
+    return F.arrow_udf(score, "double").asNondeterministic()(text.cast("string"))
 
 
 def language_limits(trusted: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:
@@ -176,6 +174,7 @@ def language_limits(trusted: DataFrame, quantile: float) -> tuple[DataFrame, flo
 
 def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, with surprise, most and kept."""
+    docs = lean_batches(docs)
     wanted = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
     trusted = docs.select("doc_id", "lang", "text").join(small(wanted, BROADCAST_IDS), "doc_id", "left_semi")
     model = train(trusted.select("text"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changemart.llm.components import connected_components
-from changemart.llm.tasks import by_slices, settled, texts_as_bytes
+from changemart.llm.tasks import by_slices, lean_batches, settled, texts_as_bytes
 
 BITS = 64
 HASH_SEED = 42
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", t
         values = [fingerprint(text, shingle) for text in texts_as_bytes(batch.column(1))]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], [id_column, "fingerprint"])
 
-    rows = docs.select(F.col(id_column), F.col(text_column).cast("string"))
+    rows = lean_batches(docs).select(F.col(id_column), F.col(text_column).cast("string"))
     kind = docs.schema[id_column].dataType.simpleString()
     return rows.mapInArrow(by_slices(work), f"`{id_column}` {kind}, fingerprint long")
 

@@ -21,6 +21,17 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def lean_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand texts to Python in small batches.
+
+    Texts differ in length by orders of magnitude; bounded batches keep what a
+    worker holds at once small beside the executor's heap.
+    """
+    for name, most in (("maxRecordsPerBatch", "1000"), ("maxBytesPerBatch", "8m")):
+        df.sparkSession.conf.set(f"spark.sql.execution.arrow.{name}", most)
+    return df
+
+
 def texts_as_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text of an Arrow string column, null as empty."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()

@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changemart.llm.tasks import by_slices
+from changemart.llm.tasks import by_slices, lean_batches
 
 #: Which stretches of text are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -122,7 +122,7 @@ def token_digests(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text
         )
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(
+    return lean_batches(docs).select(F.col(id_column), F.col(text_column).cast("string")).mapInArrow(
         by_slices(work), f"`{id_column}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
@@ -134,11 +134,11 @@ def encode_texts(docs: DataFrame, ranks: bytes, text_column: str = "text") -> Da
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         words = _vocabulary(shared.value)
-        ids = [None if text is None else words.encode(text).astype(np.int32) for text in texts.to_pylist()]
+        ids = [words.encode(text.as_py()).astype(np.int32) if text.is_valid else None for text in texts]
         return pa.array(ids, pa.list_(pa.int32()))
 
     others = [docs[c] for c in docs.columns if c not in (text_column, "token_ids")]
-    return docs.select(*others, encode(docs[text_column]).alias("token_ids"))
+    return lean_batches(docs).select(*others, encode(docs[text_column]).alias("token_ids"))
 
 
 def decode_ids(rows: DataFrame, ranks: bytes, ids_column: str = "token_ids") -> DataFrame:
