@@ -113,7 +113,7 @@ def sampling_plan(rows: DataFrame) -> DataFrame:
     )
 
 
-def mixture(docs: DataFrame, quality_weight: Column = F.lit(1.0)) -> DataFrame:
+def mixture(docs: DataFrame, quality_weight: Column) -> DataFrame:
     """Each document's ``size``, ``source_size``, ``target`` and words ``taken``.
 
     ``quality_weight`` is a positive expression over the columns of ``docs``.  Null
@@ -128,7 +128,7 @@ def mixture(docs: DataFrame, quality_weight: Column = F.lit(1.0)) -> DataFrame:
     )
 
 
-def mixed(docs: DataFrame, quality_weight: Column = F.lit(1.0)) -> DataFrame:
+def mixed(docs: DataFrame, quality_weight: Column) -> DataFrame:
     """The rows of ``docs`` that the mixture takes, each as often as it is taken.
 
     The plan is a small table per source; texts are read once more and not shuffled.
