@@ -90,7 +90,9 @@ class Store:
         if self._commits is None:
             try:
                 rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.work_dir}/ledger").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._commits = sorted(
                 (Commit(
@@ -257,9 +259,28 @@ class Store:
         return version
 
     def commit(self, commit: Commit) -> Commit:
-        """Publish a batch: one ledger row makes all its staged versions visible."""
+        """Publish a batch: one ledger row makes all its staged versions visible.
+
+        If another pipeline has taken the batch id meanwhile, the next free one is
+        used.  A commit of the same pipeline in between makes this one fail, as it
+        was built on an older state.
+        """
         if commit.committed_at is None:
             commit.committed_at = datetime.now(timezone.utc)
+        wanted = commit.batch_id
+        while True:
+            try:
+                self._write_ledger(commit)
+                return commit
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                self._commits = None
+                if any(c.pipeline_name == commit.pipeline_name and c.batch_id >= wanted for c in self.commits()):
+                    raise
+                commit.batch_id = max(self.next_batch_id(), commit.batch_id + 1)
+
+    def _write_ledger(self, commit: Commit) -> None:
         row = (
             commit.batch_id, commit.pipeline_name, commit.previous_event_id,
             commit.last_event_id, commit.appended, commit.replaced, commit.marks,
@@ -268,7 +289,6 @@ class Store:
         (self.spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(self._ledger_path(commit.batch_id)))
         self._commits = None
-        return commit
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
