@@ -138,6 +138,19 @@ def latest_versions(df: DataFrame, spec: VersionedTable) -> DataFrame:
     return top_one(df, spec.key, version_order(spec))
 
 
+def newer_than_stored(df: DataFrame, stored: DataFrame, spec: VersionedTable) -> DataFrame:
+    """New versions ``df`` with each ``updated_at`` after every stored version of its key.
+
+    Versions carry source times, but tombstones the time of their load.  A row
+    re-created after a delete, or changed by a late event, would otherwise lose to
+    the version already stored.
+    """
+    newest = stored.groupBy(*spec.key).agg(F.max("updated_at").alias("_newest"))
+    after = F.greatest("updated_at", F.expr("_newest + INTERVAL '0.000001' SECOND"))
+    return df.join(newest, list(spec.key), "left").select(
+        *[after.alias(c) if c == "updated_at" else F.col(c) for c in df.columns])
+
+
 def active_rows(df: DataFrame, spec: VersionedTable, open_only: bool = False) -> DataFrame:
     """Latest versions that are not tombstones; ``open_only`` also needs no end date."""
     live = latest_versions(df, spec).where("is_deleted = 0")

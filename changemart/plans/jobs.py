@@ -13,18 +13,17 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changemart.functions.calendar import month_number_key
 from changemart.operators import dimensions, facts, incremental, quality
-from changemart.operators.state import active_rows, latest_versions
-from changemart.plans.loading import LoadInputs, UnresolvedReferences, utc_now
-from changemart.session import fresh_work_dir, prepare
+from changemart.operators.state import active_rows, latest_versions, newer_than_stored
+from changemart.plans.loading import LoadInputs, UnresolvedReferences, open_store, utc_now
 from changemart.sources import sinks
 from changemart.sources.store import Commit, Store
 from changemart.specs import (
-    DEFAULT_BATCH_SIZE, DEFAULT_PIPELINE, FACT_ORDERS, VERSIONED_TABLES, WAREHOUSE_TABLES,
+    DEFAULT_BATCH_SIZE, DEFAULT_PIPELINE, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, FACT_ORDERS,
+    VERSIONED_TABLES, WAREHOUSE_TABLES,
 )
 
 log = logging.getLogger(__name__)
@@ -34,12 +33,6 @@ class UnsupportedTables(RuntimeError):
     """Pending events come from tables the loader does not handle."""
 
 
-def open_store(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str) -> Store:
-    """A store over ``tables_dir`` writing to ``work_dir`` (a fresh shared folder by default)."""
-    prepare(spark)
-    return Store(spark, tables_dir, work_dir or fresh_work_dir(spark, label))
-
-
 # -------------------------------------------------------------- watermarks
 def bootstrap(store: Store, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
     """Start a pipeline's watermark at the log's end unless it already has one.
@@ -74,11 +67,11 @@ class Advance:
 
 
 def advance(store: Store, pipeline: str = DEFAULT_PIPELINE, high: int | None = None,
-            staged: dict[str, str] | None = None, batch_id: int | None = None,
+            staged: dict[str, str] | None = None, replaced: dict[str, str] | None = None, batch_id: int | None = None,
             at: datetime | None = None, batch_size: int = DEFAULT_BATCH_SIZE) -> Advance:
     """Commit a batch: mark events in ``(W, high]`` processed and move the watermark to ``high``.
 
-    ``staged`` versions written by the batch are published by the same commit, so
+    ``staged`` and ``replaced`` versions written by the batch are published by the same commit, so
     flags, watermark and warehouse rows appear together or not at all.
     """
     log_df = store.change_log()
@@ -91,11 +84,10 @@ def advance(store: Store, pipeline: str = DEFAULT_PIPELINE, high: int | None = N
     to_mark = log_df.where(
         (F.col("event_id") > F.lit(w)) & (F.col("event_id") <= F.lit(high)) & ~F.col("processed")
     ).select("event_id")
-    counter = Observation(f"marked_{batch_id}")
-    marks = store.stage_marks(to_mark.observe(counter, F.count(F.lit(1)).alias("n")), at, batch_id)
-    marked = int(counter.get["n"])
+    marks = store.stage_marks(to_mark, at, batch_id)
+    marked = store.count_marks(marks)
     store.commit(Commit(batch_id=batch_id, pipeline_name=pipeline, previous_event_id=w, last_event_id=high,
-                        appended=dict(staged or {}), marks=marks, committed_at=at))
+                        appended=dict(staged or {}), replaced=dict(replaced or {}), marks=marks, committed_at=at))
     return Advance(pipeline, w, high, marked, batch_id)
 
 
@@ -117,6 +109,14 @@ def _count(df: DataFrame) -> int:
     return int(df.count())
 
 
+def held_orders(store: Store) -> DataFrame | None:
+    """Orders (``order_id``) that the last batch held back, None when there are none."""
+    if not store.base_batch("held_orders"):
+        return None
+    held = store.table("held_orders")
+    return None if held.isEmpty() else held
+
+
 def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None = None,
                high: int | None = None, run_at: datetime | None = None,
                on_missing: str = "raise", validate: bool = True, everything: bool = False,
@@ -126,6 +126,8 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
     The batch is every pending event (or the ``limit`` smallest, or those up to
     ``high``).  Order: checks, geography, calendar, customers, products, facts;
     the staged result is validated and only then committed with the watermark.
+    New versions are stored with a time after every earlier version of their key,
+    so the log's order decides even when source times run backwards.
     Returns a summary, or None when nothing is pending.
 
     Events of tables the loader does not handle abort the batch; a rebuild passes
@@ -136,7 +138,8 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
     the batch (``on_missing="raise"``).  With ``on_missing="report"`` the orders
     holding such lines are held back: their stored facts stay as they are, the
     rest of the batch is applied, and ``held_orders`` counts them
-    (``unresolved_fact_references`` lists the lines).  In that mode a product
+    (``unresolved_fact_references`` lists the lines).  The commit records them, and
+    every later batch tries them again, with or without new events.  In that mode a product
     whose supplier is unknown is stored without a supplier key instead of
     aborting the batch.
     """
@@ -144,20 +147,23 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
     log_df = store.change_log()
     marks = store.watermarks()
     low = None if everything else incremental.watermark_value(marks, pipeline)
-    if not everything:
-        bound = incremental.batch_upper_bound(log_df, low, limit) if high is None else high
-        if bound is None:
-            return None
-        high = bound
+    held_before = held_orders(store)
+    only_held = False
+    if not everything and high is None:
+        high = incremental.batch_upper_bound(log_df, low, limit)
+        if high is None:
+            if held_before is None:
+                return None
+            high, only_held = low, True
     inputs = LoadInputs(store.table, run_at=run_at, pipeline=pipeline, log=log_df, watermarks=marks,
-                        low=low, high=high, everything=everything, keep_scope=True)
+                        low=low, high=high, everything=everything, keep_scope=True, held=held_before)
     try:
         bad = incremental.unsupported_tables(inputs.pending).collect()
         if bad and unsupported == "raise":
             raise UnsupportedTables(", ".join(f"{r['source_table']!r}: {r['events']}" for r in bad))
 
         resolved = inputs.resolved(inputs.batch_lines, scoped=True).persist()
-        held_orders = 0
+        batch_id = store.next_batch_id()
         desired = None
         try:
             unresolved = facts.unresolved_references(resolved)
@@ -167,13 +173,15 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
                     raise UnresolvedReferences("; ".join(
                         f"order {r['order_id']} product {r['product_id']}: {r['reference']}={r['missing_value']}"
                         for r in missing))
-                orders, lines = inputs.affected, resolved
-            else:
-                held = unresolved.select(F.col("order_id").cast("bigint").alias("order_id")).distinct()
-                held_orders = _count(held)
-                orders = inputs.affected.join(held, "order_id", "left_anti")
-                held_ids = held.select(F.col("order_id").alias("_held_order"))
-                lines = resolved.join(held_ids, F.col("order_id").cast("bigint") == F.col("_held_order"), "left_anti")
+            replaced = {"held_orders": store.stage(
+                "held_orders", unresolved.select(F.col("order_id").cast("bigint").alias("order_id")).distinct(), batch_id)}
+            held = store.version("held_orders", replaced["held_orders"])
+            still_held = _count(held)
+            if only_held and still_held == _count(inputs.affected):
+                return None
+            orders = inputs.affected.join(held, "order_id", "left_anti")
+            held_ids = held.select(F.col("order_id").alias("_held_order"))
+            lines = resolved.join(held_ids, F.col("order_id").cast("bigint") == F.col("_held_order"), "left_anti")
             geography = store.table("dim_geography")
             customers = inputs.customer_changes()
             products = inputs.product_changes(check_suppliers=on_missing == "raise")
@@ -187,14 +195,18 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
             retracted = facts.retract_facts(store.table("fact_orders"), orders, desired, run_at)
             fact_rows = facts.fact_changes(desired, retracted, orders)
 
-            batch_id = store.next_batch_id()
+            touched = store.table("fact_orders").join(orders, "order_id", "left_semi")
             staged: dict[str, str] = {}
             counts: dict[str, int] = {}
-            for name, df in (("dim_geography", new_geo), ("dim_date", new_dates), ("dim_customer", customers),
-                             ("dim_products", products), ("fact_orders", fact_rows)):
-                counter = Observation(f"{name}_{batch_id}")
-                staged[name] = store.stage(name, df.observe(counter, F.count(F.lit(1)).alias("n")), batch_id)
-                counts[name] = int(counter.get["n"])
+            for name, df in (
+                ("dim_geography", newer_than_stored(new_geo, geography, DIM_GEOGRAPHY)),
+                ("dim_date", new_dates),
+                ("dim_customer", newer_than_stored(customers, store.table("dim_customer"), DIM_CUSTOMER)),
+                ("dim_products", newer_than_stored(products, store.table("dim_products"), DIM_PRODUCTS)),
+                ("fact_orders", newer_than_stored(fact_rows, touched, FACT_ORDERS)),
+            ):
+                staged[name] = store.stage(name, df, batch_id)
+                counts[name] = _count(store.version(name, staged[name]))
         finally:
             resolved.unpersist()
             if desired is not None:
@@ -208,11 +220,11 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
             quality.enforce(quality.validate_incremental_warehouse({n: read(n) for n in names}, scope))
 
         if everything:
-            store.commit(Commit(batch_id=batch_id, appended=staged, committed_at=run_at))
+            store.commit(Commit(batch_id=batch_id, appended=staged, replaced=replaced, committed_at=run_at))
             marked = 0
             high_id = None
         else:
-            result = advance(store, pipeline, high=high, staged=staged, batch_id=batch_id, at=run_at)
+            result = advance(store, pipeline, high=high, staged=staged, replaced=replaced, batch_id=batch_id, at=run_at)
             marked = result.marked
             high_id = result.last_event_id
         events = marked if not everything else _count(inputs.pending.select("event_id"))
@@ -220,7 +232,7 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
             "batch_id": batch_id, "low_event_id": low, "high_event_id": high_id, "events": events,
             "customers": counts["dim_customer"], "products": counts["dim_products"],
             "geographies": counts["dim_geography"], "dates": counts["dim_date"],
-            "facts": counts["fact_orders"], "marked": marked, "held_orders": held_orders,
+            "facts": counts["fact_orders"], "marked": marked, "held_orders": still_held,
         }
     finally:
         inputs.release()
@@ -292,11 +304,9 @@ def refresh(store: Store, source: Store | None = None, run_at: datetime | None =
     for name in WAREHOUSE_TABLES:
         snapshot = source.seed(name)
         expected = _count(snapshot)
-        counter = Observation(f"refresh_{name}_{batch_id}")
         conformed = conform(snapshot, store.seed(name), run_at)
-        replaced[name] = store.stage(name, conformed.observe(counter, F.count(F.lit(1)).alias("n")),
-                                     batch_id, like=store.seed(name))
-        written = int(counter.get["n"])
+        replaced[name] = store.stage(name, conformed, batch_id, like=store.seed(name))
+        written = _count(store.version(name, replaced[name]))
         report.append((name, expected, written, expected == written))
     mismatched = [r for r in report if not r[3]]
     if mismatched:
@@ -422,8 +432,7 @@ def write_monthly_fact_partitions(spark: SparkSession, tables_dir: str, out_dir:
     """Lay out every stored fact version in folders by order month; returns them read back."""
     store = open_store(spark, tables_dir, None, "monthly-facts")
     target = out_dir or f"{store.work_dir}/fact_orders_by_month"
-    with_month = store.table("fact_orders").withColumn("order_month", month_number_key(F.col("order_date")))
-    sinks.write_monthly(with_month, target)
+    sinks.write_monthly(store.table("fact_orders"), target)
     return spark.read.parquet(target)
 
 

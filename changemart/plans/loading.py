@@ -7,7 +7,9 @@ state (only changed customers, products and affected orders) is ranked after a
 semi join on the changed keys, so a batch never ranks the whole log for keys it
 does not touch.
 
-The ``(spark, tables_dir)`` functions below run one step over a folder.
+The ``(spark, tables_dir)`` functions below run one step over a folder.  Steps that
+change the warehouse append their rows to a store in one commit and return them as
+stored; given the ``work_dir`` of an earlier run they continue from its state.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changemart.operators import dimensions, facts, incremental, state
+from changemart.session import fresh_work_dir, prepare
+from changemart.sources.store import Commit, Store
 from changemart.sources.tables import Tables
 from changemart.specs import DEFAULT_PIPELINE, DIM_EMPLOYEES, DIM_SHIPPERS
 
@@ -43,7 +47,8 @@ class LoadInputs:
 
     ``log`` and ``watermarks`` default to ``read("change_log")`` and
     ``read("load_watermarks")``.  ``high`` bounds the batch (events at or below it),
-    ``everything`` treats the whole log as pending (a rebuild).  With
+    ``everything`` treats the whole log as pending (a rebuild).  ``held`` are orders
+    (``order_id``) that earlier batches held back and this one tries again.  With
     ``keep_scope`` the batch's small key sets (changed ids, affected orders) are
     persisted, since every step of a load reuses them; ``release`` drops them.
     """
@@ -51,8 +56,10 @@ class LoadInputs:
     def __init__(self, read: Callable[[str], DataFrame], run_at: datetime | None = None,
                  pipeline: str = DEFAULT_PIPELINE, log: DataFrame | None = None,
                  watermarks: DataFrame | None = None, low: int | None = None,
-                 high: int | None = None, everything: bool = False, keep_scope: bool = False):
+                 high: int | None = None, everything: bool = False, keep_scope: bool = False,
+                 held: DataFrame | None = None):
         self.read = read
+        self.held = held
         self.keep_scope = keep_scope
         self.run_at = run_at or utc_now()
         self.pipeline = pipeline
@@ -100,7 +107,8 @@ class LoadInputs:
 
     @cached_property
     def affected(self) -> DataFrame:
-        return self._kept(incremental.affected_orders(self.pending))
+        orders = incremental.affected_orders(self.pending)
+        return self._kept(orders if self.held is None else orders.union(self.held.select("order_id")).distinct())
 
     # ---------------------------------------------------------------- state
     @cached_property
@@ -216,6 +224,27 @@ class LoadInputs:
         return facts.fact_changes(desired, self.retracted(desired), self.affected)
 
 
+def open_store(spark: SparkSession, tables_dir: str, work_dir: str | None, label: str) -> Store:
+    """A store over ``tables_dir`` writing to ``work_dir`` (a fresh shared folder by default)."""
+    prepare(spark)
+    return Store(spark, tables_dir, work_dir or fresh_work_dir(spark, label))
+
+
+def _append(spark: SparkSession, tables_dir: str, work_dir: str | None, run_at: datetime | None,
+            build: Callable[[LoadInputs], dict[str, DataFrame]]) -> DataFrame:
+    """Append the rows ``build`` gives per table in one commit; returns the first table's as stored."""
+    store = open_store(spark, tables_dir, work_dir, "load-step")
+    inputs = LoadInputs(store.table, run_at=run_at, log=store.change_log(), watermarks=store.watermarks(),
+                        keep_scope=True)
+    batch_id = store.next_batch_id()
+    try:
+        staged = {name: store.stage(name, rows, batch_id) for name, rows in build(inputs).items()}
+    finally:
+        inputs.release()
+    store.commit(Commit(batch_id=batch_id, appended=staged))
+    return store.version(*next(iter(staged.items())))
+
+
 def _inputs(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> LoadInputs:
     return LoadInputs(Tables(spark, tables_dir), run_at=run_at)
 
@@ -239,20 +268,26 @@ def new_geography_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.new_geography_members(candidates, i.read("dim_geography"))
 
 
-def customer_dimension_changes(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
-    """Customer versions that apply the pending events."""
-    return _inputs(spark, tables_dir, run_at).customer_changes()
+def customer_dimension_changes(spark: SparkSession, tables_dir: str, run_at: datetime | None = None,
+                               work_dir: str | None = None) -> DataFrame:
+    """Append the customer versions that apply the pending events, and the addresses they need."""
+    return _append(spark, tables_dir, work_dir, run_at, lambda i: {
+        "dim_customer": i.customer_changes(),
+        "dim_geography": dimensions.new_geography_members(
+            dimensions.customer_address_candidates(i.changed_customers), i.read("dim_geography")),
+    })
 
 
-def product_dimension_changes(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
-    """Product versions that apply the pending events."""
-    return _inputs(spark, tables_dir, run_at).product_changes()
+def product_dimension_changes(spark: SparkSession, tables_dir: str, run_at: datetime | None = None,
+                              work_dir: str | None = None) -> DataFrame:
+    """Append the product versions that apply the pending events."""
+    return _append(spark, tables_dir, work_dir, run_at, lambda i: {"dim_products": i.product_changes()})
 
 
-def extend_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar rows the date dimension lacks for current order lines."""
-    i = _inputs(spark, tables_dir)
-    return dimensions.extend_calendar(i.lines, i.read("dim_date"))
+def extend_calendar(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append the calendar days of current order lines that the date dimension lacks."""
+    return _append(spark, tables_dir, work_dir, None, lambda i: {
+        "dim_date": dimensions.extend_calendar(i.lines, i.read("dim_date"))})
 
 
 def current_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,11 +307,13 @@ def desired_order_facts(spark: SparkSession, tables_dir: str, run_at: datetime |
     return i.desired(i.lines)
 
 
-def retract_order_facts(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
-    """Tombstones for stored live facts of touched orders whose line is gone."""
-    return _inputs(spark, tables_dir, run_at).retracted()
+def retract_order_facts(spark: SparkSession, tables_dir: str, run_at: datetime | None = None,
+                        work_dir: str | None = None) -> DataFrame:
+    """Append tombstones for stored live facts of touched orders whose line is gone."""
+    return _append(spark, tables_dir, work_dir, run_at, lambda i: {"fact_orders": i.retracted()})
 
 
-def order_fact_changes(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
-    """The fact versions one incremental batch appends."""
-    return _inputs(spark, tables_dir, run_at).fact_changes()
+def order_fact_changes(spark: SparkSession, tables_dir: str, run_at: datetime | None = None,
+                       work_dir: str | None = None) -> DataFrame:
+    """Append the fact versions of the pending events: desired lines and tombstones of vanished ones."""
+    return _append(spark, tables_dir, work_dir, run_at, lambda i: {"fact_orders": i.fact_changes()})

@@ -1,8 +1,8 @@
 """Sinks: month-partitioned fact folders and JSON-lines exports.
 
-Both write from the executors.  Month layout range-partitions by month and key
-first, so a month holding a large share of the rows is split over many tasks
-and each task writes sorted files for one or two months.
+Both write from the executors.  Month layout gathers each month's rows before
+writing; adaptive execution splits a month holding a large share of the rows over
+many tasks and merges small months.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changemart.functions.calendar import month_number_key
+
 # Timestamps in exports: milliseconds and an explicit UTC offset.
 EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'+00:00'"
 
 
-def write_monthly(df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write ``df`` partitioned by ``order_month``, rows sorted by order and product key."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (df.repartitionByRange(n, "order_month", "order_id", "product_key")
+def write_monthly(df: DataFrame, path: str) -> None:
+    """Write order facts in folders by ``order_month``, rows sorted by order and product key."""
+    (df.withColumn("order_month", month_number_key(F.col("order_date")))
+     .hint("rebalance", F.col("order_month"))
      .sortWithinPartitions("order_month", "order_id", "product_key")
      .write.mode("errorifexists").partitionBy("order_month").parquet(path))
 

@@ -7,6 +7,7 @@ folder where runs add data.  Nothing is ever rewritten in place:
 * a run writes each table's new rows to a fresh folder
   ``tables/<name>/version=<batch>-<tag>`` and the processed marks of the change
   log to ``log_marks/version=<batch>-<tag>``;
+* order facts are laid out in folders by order month inside their version;
 * it then commits by writing one ledger row to ``ledger/batch=<batch>``.  The row
   lists the versions it added, tables it replaced outright and, for a loader,
   its new watermark.
@@ -25,11 +26,13 @@ from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changemart.sources.sinks import write_monthly
 from changemart.sources.tables import read_table
+from changemart.specs import FACT_ORDERS, TABLE_SCHEMAS
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
@@ -127,14 +130,18 @@ class Store:
         def read(name: str) -> DataFrame:
             df = self.table(name)
             if staged and name in staged:
-                df = df.unionByName(
-                    self.spark.read.schema(df.schema).parquet(self._version_path(name, staged[name])))
+                df = df.unionByName(self._files(name).schema(df.schema).parquet(self._version_path(name, staged[name])))
             return df
         return read
 
+    def _files(self, name: str) -> DataFrameReader:
+        """A reader of a table's version folders, which may be empty or hold folders by month."""
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        return reader.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else reader
+
     def version(self, name: str, version: str) -> DataFrame:
         """One written version of a table."""
-        return self.spark.read.parquet(self._version_path(name, version))
+        return self._files(name).parquet(self._version_path(name, version))
 
     def table(self, name: str) -> DataFrame:
         """A table as committed: its base plus every later appended version."""
@@ -144,7 +151,7 @@ class Store:
         for c in commits:
             if name in c.replaced:
                 base_batch = c.batch_id
-                base = self.spark.read.parquet(self._version_path(name, c.replaced[name]))
+                base = self._files(name).parquet(self._version_path(name, c.replaced[name]))
         if base is None:
             try:
                 base = self.seed(name)
@@ -162,12 +169,16 @@ class Store:
         if base is None:
             if not parts:
                 raise KeyError(f"table {name!r} has no seed and no committed version")
-            return self.spark.read.parquet(*parts)
+            return self._files(name).parquet(*parts)
         if not parts:
             return base
-        added = self.spark.read.schema(base.schema).parquet(*parts)
+        added = self._files(name).schema(base.schema).parquet(*parts)
         return base.unionByName(added)
 
+    def count_marks(self, version: str) -> int:
+        """How many events a written version of processed marks holds."""
+        return self.spark.read.schema("event_id bigint").parquet(self._marks_path(version)).count()
+
     def has_table(self, name: str) -> bool:
         try:
             self.table(name)
@@ -247,7 +258,11 @@ class Store:
             like = self.table(name)
         out = df if like is None else df.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
-        out.write.mode("errorifexists").parquet(self._version_path(name, version))
+        path = self._version_path(name, version)
+        if name == FACT_ORDERS.name:
+            write_monthly(out, path)
+        else:
+            out.write.mode("errorifexists").parquet(path)
         return version
 
     def stage_marks(self, event_ids: DataFrame, processed_at: datetime, batch_id: int) -> str:
