@@ -23,6 +23,8 @@ from changemart.llm.tasks import by_slices, lean_batches, settled, small
 #: Documents with a known language, those with the smallest id hashes, that train
 #: the text model.
 TRAINING_DOCS = 4000
+#: Characters that each of them gives at most.
+TRAINING_CHARS = 2000
 BUCKETS = 1 << 13
 #: Letters beyond which more text adds no more certainty.
 MOST_LETTERS = 100
@@ -39,9 +41,18 @@ def _trigrams(text: str) -> np.ndarray:
 
 
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and the log chance of each trigram in them, from at most ``TRAINING_DOCS`` documents."""
-    known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    rows = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS).select("lang", F.substring("text", 1, 2000).alias("text")).collect()
+    """Languages and the log chance of each trigram in them, from at most ``TRAINING_DOCS`` documents.
+
+    Tasks first keep the share of id hashes that holds twice as many documents, so what
+    reaches the driver does not grow with the collection.
+    """
+    known = docs.where("lang IS NOT NULL")
+    share = min(1.0, 2 * TRAINING_DOCS / max(known.count(), 1))
+    highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    texts = known.where("text IS NOT NULL").select(
+        F.xxhash64("doc_id").alias("place"), "doc_id", "lang", F.substring("text", 1, TRAINING_CHARS).alias("text")
+    )
+    rows = texts.where(F.col("place") <= highest).orderBy("place", "doc_id").limit(TRAINING_DOCS).select("lang", "text").collect()
     languages = sorted({row.lang for row in rows})
     counts = np.full((len(languages), BUCKETS), 0.5)
     for row in rows:
