@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemart.specs import SourceTable
-
 IMAGE_MAP = "map<string,string>"
 
 
@@ -22,24 +20,6 @@ def parse_image(image: Column | str) -> Column:
     return F.from_json(image if isinstance(image, Column) else F.col(image), IMAGE_MAP)
 
 
-def image_field(image_map: Column, name: str) -> Column:
-    """The text of one field of a parsed image, NULL when missing or JSON null."""
-    return image_map.getItem(name)
-
-
-def key_part(after_map: Column, before_map: Column, name: str) -> Column:
-    """A key field from the after image, else from the before image, as text."""
-    return F.coalesce(image_field(after_map, name), image_field(before_map, name))
-
-
-def row_key_text(after_map: Column, before_map: Column, spec: SourceTable) -> Column:
-    """The business key as text, key parts joined by ':'; NULL if any part is NULL."""
-    parts = [key_part(after_map, before_map, k) for k in spec.key]
-    if len(parts) == 1:
-        return parts[0]
-    return F.concat(*[p if i == 0 else F.concat(F.lit(":"), p) for i, p in enumerate(parts)])
-
-
 def with_parsed(df: DataFrame, **parsed: Column) -> DataFrame:
     """Add columns whose values are parsed exactly once per row.
 

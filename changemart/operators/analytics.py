@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changemart.functions.money import NET_TYPE, net_value, rounded_discount
 from changemart.operators.state import active_rows, latest_versions
-from changemart.specs import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, FACT_ORDERS
+from changemart.specs import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, DIM_SHIPPERS, FACT_ORDERS
 
 DEFAULT_TOP_K = 10
 
@@ -229,3 +229,27 @@ def dashboard_kpis(sales: DataFrame) -> DataFrame:
         .alias("average_order_value"),
         "units", "average_discount", "buyers", "products_sold",
     )
+
+
+def delivery_performance(facts: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Orders, late orders, days to ship and freight per shipper and order month.
+
+    Shipping fields repeat on every line of an order; the line with the smallest
+    product key speaks for it, so each order and its freight count once.
+    """
+    header = F.struct("shipper_key", "order_date", "required_date", "shipped_date", "freight")
+    orders = active_rows(facts, FACT_ORDERS).groupBy("order_id").agg(
+        F.min_by(header, "product_key").alias("o")).select("o.*")
+    micros = F.unix_micros("shipped_date") - F.unix_micros("order_date")
+    months = orders.groupBy(
+        "shipper_key", F.trunc(F.to_date("order_date"), "month").alias("order_month")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"), F.count("shipped_date").alias("shipped_orders"),
+        F.count_if(F.col("shipped_date") > F.col("required_date")).alias("late_orders"),
+        (F.avg(micros) / F.lit(86_400_000_000.0)).alias("mean_days_to_ship"),
+        F.sum("freight").cast("decimal(38,4)").alias("freight"),
+    )
+    names = latest_versions(shippers, DIM_SHIPPERS).select("shipper_key", F.col("company_name").alias("shipper_name"))
+    return months.join(names, "shipper_key", "left").select(
+        "shipper_key", "order_month", "shipper_name", "orders", "shipped_orders", "late_orders",
+        "mean_days_to_ship", "freight")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from changemart.functions.images import IMAGE_MAP, with_parsed
 from changemart.specs import (
-    CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SourceTable, VersionedTable,
+    CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SOURCE_TABLES, SUPPORTED_TABLE_NAMES, SourceTable,
+    VersionedTable,
 )
 
 
@@ -46,6 +47,34 @@ def table_events(log: DataFrame, spec: SourceTable) -> DataFrame:
     ).selectExpr("*", *keys)
 
 
+def with_row_keys(log: DataFrame) -> DataFrame:
+    """Events of the captured tables with ``_key``: the row key's fields as a list of texts.
+
+    One scan serves all tables.  A field comes from the after image, else from the
+    before image, and is NULL in the list when neither has it.
+    """
+    cases = " ".join(
+        f"WHEN {_lit(spec.name)} THEN array("
+        + ", ".join(f"coalesce(_after[{_lit(k)}], _before[{_lit(k)}])" for k in spec.key) + ")"
+        for spec in SOURCE_TABLES
+    )
+    return with_parsed(
+        log.where(F.col("source_table").isin(*SUPPORTED_TABLE_NAMES)),
+        _after=F.expr(f"from_json(after_data, '{IMAGE_MAP}')"),
+        _before=F.expr(f"from_json(before_data, '{IMAGE_MAP}')"),
+    ).selectExpr(*[_q(c) for c in log.columns], f"CASE source_table {cases} END AS _key")
+
+
+def surviving_events(log: DataFrame) -> DataFrame:
+    """The events that current state rests on: each row key's latest, unless it is a delete.
+
+    Rebuilding any captured table from these gives the same rows as from the whole
+    log, also after newer events are added.
+    """
+    latest = top_one(with_row_keys(log), ["source_table", "_key"], ["event_id DESC"])
+    return latest.where("after_data IS NOT NULL AND operation <> 'd'").select(*log.columns)
+
+
 def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

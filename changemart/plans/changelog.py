@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changemart.operators import changelog, envelope, incremental, state
+from changemart.operators import changelog, envelope, history, incremental, state
 from changemart.sources.tables import Tables
 from changemart.specs import DEFAULT_PIPELINE
 
@@ -93,6 +93,21 @@ def out_of_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.out_of_order_changes(Tables(spark, tables_dir)("change_log"))
 
 
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many events arrived after a newer one of their row, per table and day."""
+    return changelog.late_arrival_report(Tables(spark, tables_dir)("change_log"))
+
+
+def product_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's validity periods rebuilt from the log."""
+    return history.product_version_history(Tables(spark, tables_dir)("change_log"))
+
+
+def source_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of each source table's row images, to detect a changed source schema."""
+    return history.source_field_report(Tables(spark, tables_dir)("change_log"))
+
+
 def most_changed_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The most frequently changed source rows per table."""
     return changelog.most_changed_keys(Tables(spark, tables_dir)("change_log"), k)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changemart.operators import dimensions, facts, incremental, quality
-from changemart.operators.state import active_rows, latest_versions, newer_than_stored
+from changemart.operators.state import active_rows, latest_versions, newer_than_stored, surviving_events
 from changemart.plans.loading import LoadInputs, UnresolvedReferences, open_store, utc_now
 from changemart.sources import sinks
 from changemart.sources.store import Commit, Store
@@ -28,6 +28,9 @@ from changemart.specs import (
 
 log = logging.getLogger(__name__)
 
+#: Table of the events that current state rests on, and the pipeline that keeps it.
+STATE_SNAPSHOT = "state_snapshot"
+
 
 class UnsupportedTables(RuntimeError):
     """Pending events come from tables the loader does not handle."""
@@ -156,7 +159,8 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
                 return None
             high, only_held = low, True
     inputs = LoadInputs(store.table, run_at=run_at, pipeline=pipeline, log=log_df, watermarks=marks,
-                        low=low, high=high, everything=everything, keep_scope=True, held=held_before)
+                        low=low, high=high, everything=everything, keep_scope=True, held=held_before,
+                        state_events=state_events(store))
     try:
         bad = incremental.unsupported_tables(inputs.pending).collect()
         if bad and unsupported == "raise":
@@ -348,6 +352,34 @@ def compact_log(store: Store) -> str:
     return version
 
 
+def state_events(store: Store) -> DataFrame:
+    """The events to rebuild current state from: the stored snapshot and all newer ones.
+
+    Without a snapshot that is the whole change log.
+    """
+    log_df = store.change_log()
+    if not store.base_batch(STATE_SNAPSHOT):
+        return log_df
+    covered = incremental.watermark_value(store.watermarks(), STATE_SNAPSHOT)
+    return store.table(STATE_SNAPSHOT).unionByName(log_df.where(F.col("event_id") > F.lit(covered)))
+
+
+def compact_history(store: Store) -> str:
+    """Store the events that current state rests on, so rebuilds stop growing with the log.
+
+    Only events newer than the last snapshot are folded into it.  One commit
+    publishes the new snapshot with the highest event id it covers; the change log
+    itself stays whole.  Returns the written version.
+    """
+    batch_id = store.next_batch_id()
+    end = int(store.change_log().agg(F.coalesce(F.max("event_id"), F.lit(0))).collect()[0][0])
+    events = state_events(store).where(F.col("event_id") <= F.lit(end))
+    version = store.stage(STATE_SNAPSHOT, surviving_events(events), batch_id)
+    store.commit(Commit(batch_id=batch_id, pipeline_name=STATE_SNAPSHOT, last_event_id=end,
+                        replaced={STATE_SNAPSHOT: version}))
+    return version
+
+
 # ---------------------------------------------------------- (spark, dir) API
 def bootstrap_watermark(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE,
                         work_dir: str | None = None) -> DataFrame:
@@ -413,6 +445,12 @@ def compact_change_log(spark: SparkSession, tables_dir: str, pipeline: str = DEF
     return store.version("change_log", compact_log(store))
 
 
+def compact_change_history(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reduce the change log to the events that current state rests on; returns them as stored."""
+    store = open_store(spark, tables_dir, work_dir, "compact-history")
+    return store.version(STATE_SNAPSHOT, compact_history(store))
+
+
 def rebuild_warehouse_from_log(spark: SparkSession, tables_dir: str, run_at: datetime | None = None,
                                work_dir: str | None = None, on_missing: str = "report") -> DataFrame:
     """Replay the whole change log into new warehouse versions.

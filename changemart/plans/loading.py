@@ -51,13 +51,15 @@ class LoadInputs:
     (``order_id``) that earlier batches held back and this one tries again.  With
     ``keep_scope`` the batch's small key sets (changed ids, affected orders) are
     persisted, since every step of a load reuses them; ``release`` drops them.
+    ``state_events`` are the events to rebuild current state from, by default the log.
     """
 
     def __init__(self, read: Callable[[str], DataFrame], run_at: datetime | None = None,
                  pipeline: str = DEFAULT_PIPELINE, log: DataFrame | None = None,
                  watermarks: DataFrame | None = None, low: int | None = None,
                  high: int | None = None, everything: bool = False, keep_scope: bool = False,
-                 held: DataFrame | None = None):
+                 held: DataFrame | None = None, state_events: DataFrame | None = None):
+        self._state_events = state_events
         self.read = read
         self.held = held
         self.keep_scope = keep_scope
@@ -73,6 +75,10 @@ class LoadInputs:
     def log(self) -> DataFrame:
         return self._log if self._log is not None else self.read("change_log")
 
+    @cached_property
+    def state_events(self) -> DataFrame:
+        return self._state_events if self._state_events is not None else self.log
+
     @cached_property
     def watermarks(self) -> DataFrame:
         return self._watermarks if self._watermarks is not None else self.read("load_watermarks")
@@ -113,31 +119,31 @@ class LoadInputs:
     # ---------------------------------------------------------------- state
     @cached_property
     def customers(self) -> DataFrame:
-        return state.customers_current(self.log)
+        return state.customers_current(self.state_events)
 
     @cached_property
     def products(self) -> DataFrame:
-        return state.products_current(self.log)
+        return state.products_current(self.state_events)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return facts.current_order_lines(state.orders_current(self.log), state.order_details_current(self.log))
+        return facts.current_order_lines(state.orders_current(self.state_events), state.order_details_current(self.state_events))
 
     @cached_property
     def changed_customers(self) -> DataFrame:
         return self._kept(state.customers_current(
-            self.log, self.changed_ids("customer").select(F.col("natural_key").alias("_k0"))))
+            self.state_events, self.changed_ids("customer").select(F.col("natural_key").alias("_k0"))))
 
     @cached_property
     def changed_products(self) -> DataFrame:
         return self._kept(state.products_current(
-            self.log, self.changed_ids("product").select(F.col("natural_key").alias("_k0"))))
+            self.state_events, self.changed_ids("product").select(F.col("natural_key").alias("_k0"))))
 
     @cached_property
     def affected_lines(self) -> DataFrame:
         keys = self.affected.select(F.col("order_id").cast("string").alias("_k0"))
         return facts.current_order_lines(
-            state.orders_current(self.log, keys), state.order_details_current(self.log, keys))
+            state.orders_current(self.state_events, keys), state.order_details_current(self.state_events, keys))
 
     # -------------------------------------------------------------- lookups
     @cached_property
@@ -178,8 +184,8 @@ class LoadInputs:
         if scoped:
             pids = lines.select(F.col("product_id").cast("string").alias("_k0")).distinct()
             cids = lines.select(F.col("customer_id").alias("_k0")).distinct()
-            products = state.products_current(self.log, pids)
-            customers = state.customers_current(self.log, cids)
+            products = state.products_current(self.state_events, pids)
+            customers = state.customers_current(self.state_events, cids)
         else:
             products, customers = self.products, self.customers
         return facts.resolve_references(lines, self.references(products, customers))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changemart.operators import quality
+from changemart.operators import analytics, changelog, facts, quality, reconcile, state
 from changemart.operators.state import active_rows, latest_versions
 from changemart.sources.tables import Tables
-from changemart.specs import DIM_CUSTOMER, DIM_PRODUCTS, FACT_ORDERS, WAREHOUSE_TABLES
+from changemart.specs import DEFAULT_PIPELINE, DIM_CUSTOMER, DIM_PRODUCTS, FACT_ORDERS, WAREHOUSE_TABLES
 
 
 def latest_customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +75,19 @@ def facts_on_deleted_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def moved_fact_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines whose stored versions fall in more than one order month."""
     return quality.moved_fact_months(Tables(spark, tables_dir)("fact_orders"))
+
+
+def delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, late orders, days to ship and freight per shipper and order month."""
+    t = Tables(spark, tables_dir)
+    return analytics.delivery_performance(t("fact_orders"), t("dim_shippers"))
+
+
+def reconcile_warehouse_with_source(spark: SparkSession, tables_dir: str,
+                                    pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """Order lines on which the warehouse and the source state it last loaded disagree."""
+    t = Tables(spark, tables_dir)
+    loaded = changelog.at_watermark(t("change_log"), changelog.pipeline_watermark(t("load_watermarks"), pipeline))
+    source = facts.current_order_lines(state.orders_current(loaded), state.order_details_current(loaded))
+    stored = reconcile.with_source_ids(active_rows(t("fact_orders"), FACT_ORDERS), t, (DIM_PRODUCTS, DIM_CUSTOMER))
+    return reconcile.disagreements(source, stored)

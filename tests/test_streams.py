@@ -80,3 +80,8 @@ def test_monitor_counts_a_position_once_across_batches_and_replays(spark):
     monitor.count_batch(store, second, epoch=1)
     got = sorted((r.operation, r.window_start.hour, r.changes) for r in monitor.change_counts(store).collect())
     assert got == [("c", 1, 1), ("u", 1, 1), ("u", 2, 1)]
+
+
+def test_sync_mirrors_the_source_lines_of_touched_orders(spark, small_dir):
+    synced = streams.sync_warehouse_with_stream(spark, small_dir)
+    assert_same(synced, small_dir, load("sync_warehouse_with_stream"))
