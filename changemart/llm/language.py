@@ -105,9 +105,8 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
     rows = settled(rows)
     sums = lambda name: [F.sum(F.col("chances")[k]).alias(f"{name}{k}") for k in range(len(languages))]
     total = lambda name: sum((F.col(f"{name}{k}") for k in range(len(languages))), F.lit(0.0))
-    everywhere = rows.agg(*sums("n")).first()
-    pages_read = sum(value or 0 for value in everywhere) or 1.0
-    usual = [((everywhere[k] or 0) + 1) / (pages_read + len(languages)) for k in range(len(languages))]
+    everywhere = [value or 0.0 for value in rows.agg(*sums("n")).first()]
+    usual = [(pages_read + 1) / (sum(everywhere) + len(languages)) for pages_read in everywhere]
 
     # What hosts hold: host counts lean on the domain's shares, those on the collection's.
     domains = rows.groupBy("domain").agg(*sums("d"))

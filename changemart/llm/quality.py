@@ -186,7 +186,7 @@ def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
     limits, anywhere = language_limits(scored, quantile)
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     rows = rows.withColumn("surprise", surprise(model, F.col("doc.text"), docs))
-    allowed = F.expr(f"typical + most * (char_length(doc.text) + {TYPICAL_CHARS}) / char_length(doc.text)")
+    allowed = F.expr(f"typical + most * (char_length(doc.text) + {TYPICAL_CHARS}) / greatest(char_length(doc.text), 1)")
     return (
         rows.join(small(limits), F.col("doc.lang") == F.col("lang"), "left")
         .select("doc", "surprise", F.coalesce(allowed, F.lit(anywhere).cast("double"), F.lit(float("inf"))).alias("most"))
