@@ -34,7 +34,11 @@ def top_one(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str])
 
 
 def table_events(log: DataFrame, spec: SourceTable) -> DataFrame:
-    """Events of one source table with parsed images and key columns ``_k0.._kn``."""
+    """Events of one source table with the parsed after image, ``_live`` and keys ``_k0.._kn``.
+
+    ``_live`` tells whether the event leaves a row, so that the image texts need not
+    be kept beside what was parsed from them.
+    """
     keys = [
         f"coalesce(_after[{_lit(k)}], _before[{_lit(k)}]) AS _k{i}" for i, k in enumerate(spec.key)
     ]
@@ -44,7 +48,9 @@ def table_events(log: DataFrame, spec: SourceTable) -> DataFrame:
         events,
         _after=F.expr(f"from_json(after_data, '{IMAGE_MAP}')"),
         _before=F.expr(f"from_json(before_data, '{IMAGE_MAP}')"),
-    ).selectExpr("*", *keys)
+    ).selectExpr(
+        "event_id", "operation", "source_timestamp", "_after",
+        "after_data IS NOT NULL AND operation <> 'd' AS _live", *keys)
 
 
 def with_row_keys(log: DataFrame) -> DataFrame:
@@ -120,8 +126,7 @@ def current_state(log: DataFrame, spec: SourceTable, keys: DataFrame | None = No
         on = [n for n in names if n in keys.columns]
         events = events.join(keys.select(*on).distinct(), on, "left_semi")
     latest = top_one(events, names, ["event_id DESC"])
-    live = latest.where("after_data IS NOT NULL AND operation <> 'd'")
-    return live.selectExpr(
+    return latest.where("_live").selectExpr(
         "event_id AS source_event_id", "operation AS source_operation", "source_timestamp",
         *typed_fields_sql("_after", spec),
     )

@@ -10,6 +10,7 @@ warehouse as it was and a rerun starts again from the stored watermark.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -291,34 +292,51 @@ def conform(df: DataFrame, like: DataFrame, run_at: datetime) -> DataFrame:
     return df.select(*cols)
 
 
-def refresh(store: Store, source: Store | None = None, run_at: datetime | None = None,
-            validate: bool = False) -> DataFrame:
-    """Replace every warehouse table with a conformed snapshot, checking row counts.
+def refresh(store: Store, snapshots: Mapping[str, DataFrame] | None = None,
+            columns: Mapping[str, Mapping[str, str]] | None = None, covers_event_id: int | None = None,
+            pipeline: str = DEFAULT_PIPELINE, run_at: datetime | None = None, validate: bool = False) -> DataFrame:
+    """Replace warehouse tables with conformed snapshots, checking row counts.
+
+    ``snapshots`` gives a DataFrame per table to replace, such as a database read over
+    JDBC; by default every table is taken from the seed warehouse.  ``columns`` names,
+    per table, the SQL expression over the snapshot for each warehouse column that is
+    called otherwise there.  ``covers_event_id`` is the last logged event that the
+    snapshots include: events up to it count as processed and the loader goes on after it.
 
     Each table is written as a new base version while the old one stays visible;
-    one commit switches all of them.  With ``validate`` the staged tables must
+    one commit switches all of them.  With ``validate`` the new warehouse must
     pass ``validate_initial_load`` before the commit.  Returns ``table_name,
     source_rows, written_rows, matches``.
     """
     run_at = run_at or utc_now()
-    source = source or store
+    if snapshots is None:
+        snapshots = {name: store.seed(name) for name in WAREHOUSE_TABLES}
+    unknown = set(snapshots) - set(WAREHOUSE_TABLES)
+    if unknown:
+        raise ValueError(f"not warehouse tables: {sorted(unknown)}")
     batch_id = store.next_batch_id()
     replaced: dict[str, str] = {}
     report = []
-    for name in WAREHOUSE_TABLES:
-        snapshot = source.seed(name)
+    for name, snapshot in snapshots.items():
         expected = _count(snapshot)
-        conformed = conform(snapshot, store.seed(name), run_at)
-        replaced[name] = store.stage(name, conformed, batch_id, like=store.seed(name))
+        renamed = snapshot.withColumns({c: F.expr(sql) for c, sql in (columns or {}).get(name, {}).items()})
+        replaced[name] = store.stage(name, conform(renamed, store.seed(name), run_at), batch_id, like=store.seed(name))
         written = _count(store.version(name, replaced[name]))
         report.append((name, expected, written, expected == written))
     mismatched = [r for r in report if not r[3]]
     if mismatched:
         raise RuntimeError(f"row counts differ after refresh: {mismatched}")
     if validate:
-        quality.enforce(quality.validate_initial_load(
-            {name: store.version(name, replaced[name]) for name in WAREHOUSE_TABLES}))
-    store.commit(Commit(batch_id=batch_id, replaced=replaced, committed_at=run_at))
+        quality.enforce(quality.validate_initial_load({
+            name: store.version(name, replaced[name]) if name in replaced else store.table(name)
+            for name in WAREHOUSE_TABLES}))
+    if covers_event_id is None:
+        store.commit(Commit(batch_id=batch_id, replaced=replaced, committed_at=run_at))
+    else:
+        covered = store.change_log().where((F.col("event_id") <= F.lit(covers_event_id)) & ~F.col("processed"))
+        store.commit(Commit(
+            batch_id=batch_id, pipeline_name=pipeline, last_event_id=covers_event_id, replaced=replaced,
+            marks=store.stage_marks(covered.select("event_id"), run_at, batch_id), committed_at=run_at))
     return store.spark.createDataFrame(
         report, "table_name string, source_rows bigint, written_rows bigint, matches boolean")
 

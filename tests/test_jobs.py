@@ -126,6 +126,24 @@ def test_refresh_replaces_tables_with_equal_counts(spark, tiny_dir):
         assert store.table(r.table_name).count() == r.source_rows
 
 
+def test_refresh_from_a_source_snapshot_moves_the_loader_past_it(spark, tiny_dir):
+    store = fresh(spark, tiny_dir)
+    # A made-up source table with its own column names and types.
+    source = spark.createDataFrame([("1", "Swift"), ("2", "Slow")], "ShipperID string, CompanyName string")
+    end = store.change_log().agg(F.max("event_id")).first()[0]
+    report = jobs.refresh(store, {"dim_shippers": source}, covers_event_id=end - 5, run_at=RUN_AT, columns={
+        "dim_shippers": {"shipper_key": "ShipperID", "shipper_alternate_key": "ShipperID", "company_name": "CompanyName"}})
+    assert [tuple(r) for r in report.collect()] == [("dim_shippers", 2, 2, True)]
+    rows = store.table("dim_shippers").select("shipper_key", "shipper_alternate_key", "company_name", "is_deleted")
+    assert sorted(map(tuple, rows.collect())) == [(1, 1, "Swift", 0), (2, 2, "Slow", 0)]
+    assert store.table("dim_customer").count() == store.seed("dim_customer").count()
+    pending = store.change_log().where(~F.col("processed"))
+    assert pending.agg(F.min("event_id")).first()[0] > end - 5
+    assert jobs.advance(store).previous_event_id == end - 5
+    with pytest.raises(ValueError):
+        jobs.refresh(store, {"shippers": source})
+
+
 def test_report_mode_holds_back_orders_with_unresolved_lines(spark):
     folder = data_dir("sf0.1")
     store = fresh(spark, folder)
