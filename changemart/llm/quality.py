@@ -1,21 +1,24 @@
 """Keep well-formed documents: perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over character n-grams.
-Characters fall into 40 classes (letters, white space, digits, punctuation), so a
-model of order four has at most 40**4 entries however large the corpus is, while
-its counts are gathered from every trusted document.  Count tables are summed and
-joined by context on Spark; the finished table of at most 10 MB scores each text
-where it is read.  What counts as too surprising is a quantile over the trusted
-documents of the same language.
+The model is an interpolated Kneser-Ney model over words and pairs of words, with
+every word and pair of the trusted documents.  Its counts are Spark tables that grow
+with the corpus; each document's words and pairs are joined with them and summed.
+Words that no trusted document holds are spelled out by a small model of character
+n-grams over 40 classes.  What counts as too surprising is a quantile over the
+trusted documents of the same language.  Text that repeats a few words can be as
+likely as good text, so repetition is limited on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +34,15 @@ TYPICAL_CHARS = 250
 #: Trusted ids up to this number (8 bytes each) are sent to the tasks; beyond it
 #: the texts are joined by shuffle.
 BROADCAST_IDS = 8_000_000
-CHARS_AT_ONCE = 1 << 20
+#: Documents up to this number have their sums sent to the tasks; beyond it they are
+#: joined by shuffle.
+BROADCAST_SUMS = 2_000_000
+#: Gains are whole numbers of this part of a bit: their sums do not depend on the order
+#: of rows, and they take less room in a shuffle.
+BIT_PARTS = 1024
+#: Highest chance that two pairs of words picked from a document are the same pair, and
+#: the words added to each document's own, so that a short text may repeat itself.
+MOST_REPEATED, SPARE_WORDS = 0.02, 20
 
 _SPACE, _BREAK, _DIGIT, _STOP, _COMMA, _UPPER, _OTHER_LETTER, _SYMBOL = 26, 27, 28, 29, 30, 31, 32, 36
 
@@ -57,36 +68,45 @@ def _class_table() -> np.ndarray:
     return table
 
 
-def _codes(text: str) -> Iterator[np.ndarray]:
-    """Codes of the text's n-grams, one per character, a bounded stretch at a time."""
-    lead = "\n" * (ORDER - 1)
-    for start in range(0, len(text), CHARS_AT_ONCE):
-        before = text[max(0, start - ORDER + 1) : start] if start else lead
-        points = np.frombuffer((before + text[start : start + CHARS_AT_ONCE]).encode("utf-32-le", "replace"), np.uint32)
-        kinds = _class_table()[points]
-        size = len(kinds) - ORDER + 1
-        codes = np.zeros(size, np.int32)
-        for k in range(ORDER):
-            codes = codes * CLASSES + kinds[k : k + size]
-        yield codes
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Row and number of every word, and the different words by number.
 
+    An empty word stands before each text for its edge; blank texts have no words.
+    """
+    trimmed = pc.utf8_trim_whitespace(texts)
+    trimmed = pc.if_else(pc.equal(trimmed, ""), None, trimmed)
+    lists = pc.utf8_split_whitespace(pc.binary_join_element_wise("", trimmed, " "))
+    words = pc.list_flatten(lists).dictionary_encode()
+    return pc.list_parent_indices(lists).to_numpy(), words.indices.to_numpy().astype(np.int64), words.dictionary
 
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``code``, ``n``: how often each character n-gram occurs in the one text column."""
+
+def _spellings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the n-grams that end in each character or the end of a word, and each one's word."""
+    lead = "\n" * (ORDER - 1)
+    points = np.frombuffer((lead + "".join(word + lead for word in words.to_pylist())).encode("utf-32-le"), np.uint32)
+    kinds = _class_table()[points]
+    size = len(kinds) - ORDER + 1
+    codes = np.zeros(size, np.int32)
+    for k in range(ORDER):
+        codes = codes * CLASSES + kinds[k : k + size]
+    lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
+    owner = np.repeat(np.arange(len(words)), lengths + ORDER - 1)
+    place = np.arange(size) - np.repeat(np.cumsum(lengths + ORDER - 1) - lengths - ORDER + 1, lengths + ORDER - 1)
+    inside = place <= lengths[owner]
+    return codes[inside], owner[inside]
+
+
+def spelling_counts(texts: DataFrame) -> DataFrame:
+    """``code``, ``n``: character n-grams of the one text column, each word once per text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            waiting, size = [], 0
-            for text in batch.column(0):
-                for codes in _codes(text.as_py() or ""):
-                    waiting.append(codes)
-                    size += len(codes)
-                if size > CHARS_AT_ONCE:
-                    total += np.bincount(np.concatenate(waiting), minlength=len(total))
-                    waiting, size = [], 0
-            if waiting:
-                total += np.bincount(np.concatenate(waiting), minlength=len(total))
+            rows, ids, words = _split(batch.column(0))
+            if len(ids):
+                holders = np.bincount(np.unique(rows * len(words) + ids) % len(words))
+                codes, owner = _spellings(words)
+                total += np.bincount(codes, holders[owner], len(total)).astype(np.int64)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["code", "n"])
 
@@ -126,13 +146,13 @@ def smoothed_parts(counts: DataFrame) -> DataFrame:
     )
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """Bits of surprise of every n-gram (last character given those before it).
+def train_speller(texts: DataFrame) -> np.ndarray:
+    """Bits of surprise of every character n-gram (last character given those before it).
 
     The result has ``CLASSES ** ORDER`` entries for any corpus.  Without any text
     all characters are equally likely.
     """
-    parts = smoothed_parts(ngram_counts(texts)).toPandas()
+    parts = smoothed_parts(spelling_counts(texts)).toPandas()
     chance = np.full(1, 1 / CLASSES)
     for level in range(1, ORDER + 1):
         rows = parts[parts["level"] == level]
@@ -145,17 +165,120 @@ def train(texts: DataFrame) -> np.ndarray:
     return -np.log2(np.maximum(chance, 1e-12)).astype(np.float32)
 
 
-def surprise(model: np.ndarray, text: Column, df: DataFrame) -> Column:
-    """Mean bits of surprise per character of each text; null for null and empty texts."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
+def word_counts(docs: DataFrame, speller: np.ndarray, unseen: float = 0.0) -> DataFrame:
+    """How often each text holds each word (``second``) and pair (``first``, ``second``).
 
-    def score(texts: pa.Array) -> pa.Array:
-        bits = shared.value
-        each = (text.as_py() for text in texts)
-        return pa.array([sum(float(bits[codes].sum()) for codes in _codes(text)) / len(text) if text else None for text in each], pa.float64())
+    ``docs`` has place and text.  Words have no ``first`` but the bits that ``spelled``
+    them.  The row of the text's edge also has ``base``, the bits of the whole text if
+    each word were spelled at ``unseen`` more, and ``repeated``, the chance
+    that two of its pairs are the same.  The edge follows the last word and precedes the first.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(speller)
 
-    # Not marked deterministic, so that a filter on the result does not score texts twice.
-    return F.arrow_udf(score, "double").asNondeterministic()(text.cast("string"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, ids, words = _split(batch.column(1))
+            if not len(ids):
+                continue
+            codes, owner = _spellings(words)
+            spelled = np.bincount(owner, shared.value[codes], len(words))
+            marks = hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False).view(np.int64)
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            sizes = np.diff(starts, append=len(rows))
+            before = np.roll(ids, 1)
+            before[starts] = ids[starts + sizes - 1]
+            single, times = np.unique(rows * len(words) + ids, return_counts=True)
+            pair, pair_times = np.unique((rows * len(words) + before) * len(words) + ids, return_counts=True)
+            pair_rows = pair // len(words) ** 2
+            same = np.add.reduceat(pair_times * (pair_times - 1.0), np.flatnonzero(np.diff(pair_rows, prepend=-1)))
+            word, row = single % len(words), single // len(words)
+            edge = word == ids[0]
+            base, repeated = np.zeros(len(single)), np.zeros(len(single))
+            base[edge] = np.add.reduceat(spelled[ids] + unseen, starts)
+            repeated[edge] = same / (sizes + SPARE_WORDS) ** 2
+            places = batch.column(0)
+            yield pa.RecordBatch.from_arrays(
+                [places.take(pa.array(row)), pa.nulls(len(row), pa.int64()), pa.array(marks[word]),
+                 pa.array(times.astype(np.int32)), pa.array(spelled[word]), pa.array(base, mask=~edge), pa.array(repeated, mask=~edge)],
+                names,
+            )
+            yield pa.RecordBatch.from_arrays(
+                [places.take(pa.array(pair_rows)), pa.array(marks[pair // len(words) % len(words)]), pa.array(marks[pair % len(words)]),
+                 pa.array(pair_times.astype(np.int32)), *[pa.nulls(len(pair), pa.float64())] * 3],
+                names,
+            )
+
+    names = ["place", "first", "second", "times", "spelled", "base", "repeated"]
+    kinds = "place long, first long, second long, times int, spelled double, base double, repeated double"
+    return docs.select("place", "text").mapInArrow(count, kinds)
+
+
+def _discount(ones: int, twos: int) -> float:
+    # One more than counted, so that small corpora have a defined discount.
+    return (ones + 1) / (ones + 1 + 2 * (twos + 1))
+
+
+def train(docs: DataFrame, speller: np.ndarray) -> tuple[DataFrame, float]:
+    """``key``, ``gain`` and ``others`` of every word and pair in ``docs``; the bits of an unseen word.
+
+    A text's bits are those of spelling all its words as unseen ones, plus the gain of
+    each word and pair it holds.  ``others`` is the gain with one text's part of the
+    counts left out, and 0 for what stands in a single text.
+    """
+    counts = word_counts(docs, speller).groupBy("first", "second")
+    counts = settled(counts.agg(F.sum("times").alias("n"), F.count("*").alias("texts"), F.max("spelled").alias("spelled")))
+    pairs = counts.where("first IS NOT NULL").drop("spelled")
+    size, ones, twos = pairs.agg(F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    off = _discount(ones, twos)
+    ends = pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("ways"))
+    starts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+    words = counts.where("first IS NULL").select(F.col("second").alias("word"), "texts", "spelled")
+    words = settled(words.join(ends, "word").join(starts, "word"))
+    different, ones, twos = words.agg(F.count("*"), F.count_if(F.col("ways") == 1), F.count_if(F.col("ways") == 2)).first()
+    less = _discount(ones, twos)
+    unseen = -log2(less * different / size) if size else 0.0
+    # Bits of a word by itself, and of leaving the words seen after it.
+    words = words.withColumns(
+        {
+            "own": F.expr(f"-log2((ways - {less}D) / {max(size, 1)} + pow(2D, -spelled - {unseen}D))"),
+            "less_own": F.expr(f"-log2(greatest(ways - ways / texts - {less}D, 0D) / {max(size, 1)} + pow(2D, -spelled - {unseen}D))"),
+            "leave": F.expr(f"-log2({off}D * followers / total)"),
+        }
+    )
+    pairs = pairs.join(words.select(F.col("word").alias("first"), "total", "leave"), "first").join(
+        words.select(F.col("word").alias("second"), "own", "less_own"), "second"
+    )
+    gains = pairs.select(
+        F.xxhash64("first", "second").alias("key"),
+        F.expr(f"-log2((n - {off}D) / total + pow(2D, -leave - own)) - leave - own").alias("gain"),
+        F.expr(
+            f"if(texts = 1, 0D, -log2(greatest(n - n / texts - {off}D, 0D) / total + pow(2D, -leave - less_own)) - leave - less_own)"
+        ).alias("others"),
+    )
+    gains = words.select(
+        F.xxhash64(F.lit(None).cast("long"), "word").alias("key"),
+        F.expr(f"own + leave - spelled - {unseen}D").alias("gain"),
+        F.expr(f"if(texts = 1, 0D, less_own + leave - spelled - {unseen}D)").alias("others"),
+    ).union(gains)
+    return gains.select("key", *(F.round(F.col(gain) * BIT_PARTS).cast("int").alias(gain) for gain in ("gain", "others"))), unseen
+
+
+def text_sums(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Per ``place`` of ``docs`` its ``bits``, its bits by ``others``, and ``repeated``.
+
+    The bits by others are for trusted texts: they leave out what the model knows from
+    the text itself.  Equal texts share a place.
+    """
+    speller = train_speller(trusted.select("text"))
+    model, unseen = train(trusted, speller)
+    held = word_counts(docs, speller, unseen).select("place", F.xxhash64("first", "second").alias("key"), "times", "base", "repeated")
+    bits = lambda gain: F.max("base") + F.coalesce(F.sum(F.col("times").cast("long") * F.col(gain)), F.lit(0)) / BIT_PARTS / F.count("base")
+    return (
+        held.join(model, "key", "left")
+        .where("gain IS NOT NULL OR base IS NOT NULL")
+        .groupBy("place")
+        .agg(bits("gain").alias("bits"), bits("others").alias("others"), F.max("repeated").alias("repeated"))
+    )
 
 
 def language_limits(trusted: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:
@@ -176,21 +299,25 @@ def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, with surprise, most and kept."""
     docs = lean_batches(docs)
     wanted = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "lang", "text").join(small(wanted, BROADCAST_IDS), "doc_id", "left_semi")
-    model = train(trusted.select("text"))
+    wanted = small(wanted, BROADCAST_IDS)
+    texts = docs.select("doc_id", "lang", F.col("text").cast("string").alias("text")).withColumn("place", F.xxhash64("text"))
+    trusted = texts.join(wanted, "doc_id", "left_semi")
+    sums = small(text_sums(texts, trusted), BROADCAST_SUMS)
     scored = settled(
-        trusted.select("lang", F.char_length("text").alias("chars"), surprise(model, F.col("text"), docs).alias("surprise")).where(
-            "surprise IS NOT NULL"
-        )
+        trusted.select("place", "lang", F.char_length("text").alias("chars"))
+        .join(sums, "place")
+        .select("place", "lang", "chars", (F.col("others") / F.col("chars")).alias("surprise"))
     )
     limits, anywhere = language_limits(scored, quantile)
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    rows = rows.withColumn("surprise", surprise(model, F.col("doc.text"), docs))
+    known = small(scored.select("place", F.lit(True).alias("known")).distinct(), BROADCAST_IDS)
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc")).withColumn("place", F.xxhash64(F.col("doc.text").cast("string")))
+    rows = rows.join(sums, "place", "left").join(known, "place", "left")
+    rows = rows.withColumn("surprise", F.expr("if(known, others, bits) / char_length(doc.text)"))
     allowed = F.expr(f"typical + most * (char_length(doc.text) + {TYPICAL_CHARS}) / greatest(char_length(doc.text), 1)")
     return (
         rows.join(small(limits), F.col("doc.lang") == F.col("lang"), "left")
-        .select("doc", "surprise", F.coalesce(allowed, F.lit(anywhere).cast("double"), F.lit(float("inf"))).alias("most"))
-        .withColumn("kept", F.expr("surprise IS NOT NULL AND surprise <= most"))
+        .select("doc", "surprise", "repeated", F.coalesce(allowed, F.lit(anywhere).cast("double"), F.lit(float("inf"))).alias("most"))
+        .withColumn("kept", F.expr(f"surprise IS NOT NULL AND surprise <= most AND (repeated <= {MOST_REPEATED} OR most = double('inf'))"))
     )
 
 
@@ -198,10 +325,10 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE
     """``doc_id``, ``lang``, ``perplexity``, ``limit`` and ``kept`` of every document.
 
     ``labels`` (doc_id, quality) names the trusted documents: quality 1.  A
-    document is kept when its perplexity is at most ``limit``, which ``quantile``
-    of the trusted documents of its language stay under; the limit is wider for
-    short texts.  Languages without trusted documents share one limit, and without
-    any trusted document every text is kept.  Null and empty texts have no
+    document is kept when its perplexity per character is at most ``limit``, which
+    ``quantile`` of the trusted documents of its language stay under, and it does not
+    mostly repeat a few words; both limits are wider for short texts.  Languages without trusted documents share one limit, and without
+    any trusted document every text is kept.  Null and blank texts have no
     perplexity and are not kept.  Repeated rows are judged alike.
     """
     return _judged(docs, labels, quantile).select(

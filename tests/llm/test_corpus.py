@@ -131,6 +131,19 @@ def test_quality_keeps_trusted_text_and_drops_noise(spark):
     assert quality.judge(docs, labels.limit(0)).where("kept").count() == 61
 
 
+def test_quality_drops_each_kind_of_bad_text(spark):
+    # Made-up prose, and the same words repeated, in capitals, in cells and with symbols.
+    rng = random.Random(6)
+    common = "of the and to in a is that it for on was with as be by are this from".split()
+    prose = lambda: " ".join(rng.choice(common) if rng.random() < 0.5 else words(rng, 1) for _ in range(150))
+    good, unseen = [prose() for _ in range(80)], [prose() for _ in range(20)]
+    repeated = ["of " * 150, "the and " * 100, " ".join(f"{word} " * 12 for word in common[:8])]
+    others = [" !! ".join(prose().upper().split()), " | ".join(prose().split()), "&&& ".join(prose().split())]
+    labels = spark.createDataFrame([(k, 1) for k in range(80)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.keep_well_formed(documents(spark, good + unseen + repeated + others), labels).collect()}
+    assert len(kept & set(range(80))) >= 78 and len(kept & set(range(80, 100))) >= 18 and max(kept) < 100
+
+
 def test_page_text_leaves_out_what_is_not_the_article(spark):
     page = """<html lang=en><nav><a>x</a></nav><div class="cookie-notice">ok?</div><div><h1>A &amp; B</h1><p>It was the best of
     times, it was<br>the worst of times, and so on for a while in the book.</p></div><div id=comments><p>First!</p></div>"""
