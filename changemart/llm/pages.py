@@ -49,8 +49,28 @@ DROPPED_NAMES = frozenset(
     pagination popup promo promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split()
 )
+#: Words that only tell which one or what part an element is: ``site-footer`` is a
+#: footer, while ``has-sidebar`` or ``ad-free`` tell something about the content.
+PLAIN_NAMES = frozenset(
+    """area article bar block bottom box container global inner item left links list main page post primary right secondary
+    section site slot top unit wrapper""".split()
+)
 _MAIN = ("article", "main")
-_NEVER_DROPPED = frozenset(("html", "body", *_MAIN))
+_NEVER_DROPPED = frozenset(("html", "body", "hr", *_MAIN))
+#: Elements that hold others and need an end tag.
+_HOLDERS = (BLOCK_TAGS | DROPPED_TAGS) - frozenset("hr p li dt dd option td th tr".split())
+_TABLE_PARTS = frozenset(("tr", "tbody", "thead", "tfoot"))
+#: Elements that may lack an end tag, and the tags that end them when they begin.
+_ENDED_BY = {
+    "p": BLOCK_TAGS,
+    "li": frozenset(("li",)),
+    "dt": frozenset(("dt", "dd")),
+    "dd": frozenset(("dt", "dd")),
+    "option": frozenset(("option",)),
+    "td": _TABLE_PARTS | {"td", "th"},
+    "th": _TABLE_PARTS | {"td", "th"},
+    "tr": _TABLE_PARTS,
+}
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>""",
@@ -90,15 +110,20 @@ def _is_boilerplate(tag: Tag, in_main: bool) -> bool:
     if tag.name not in BLOCK_TAGS or tag.name in _NEVER_DROPPED or not tag.attributes:
         return False
     marks = " ".join(a or b or c for a, b, c in _MARKS.findall(tag.attributes)).lower()
-    names = set(re.split(r"[^a-z]+", marks))
-    return not names.isdisjoint(DROPPED_NAMES) or "header" in names and not in_main
+    dropped = DROPPED_NAMES if in_main else DROPPED_NAMES | {"header"}
+    names = (set(re.findall("[a-z]+", token)) for token in marks.split())
+    return any(not words.isdisjoint(dropped) and words <= dropped | PLAIN_NAMES for words in names)
 
 
 def _end_of(tags: list[Tag], at: int) -> int:
     """Index of the tag that ends the element opened at ``at``.
 
-    An element without an end tag lasts until the next article or footer begins.
+    Paragraphs, list items, table cells and the like may end with their next sibling or
+    their parent.  Another element without an end tag lasts until the next article or
+    footer begins.
     """
+    if tags[at].name in _ENDED_BY:
+        return _end_of_open(tags, at)
     depth, name, otherwise = 0, tags[at].name, None
     for k in range(at, len(tags)):
         if tags[k].name == name:
@@ -110,6 +135,34 @@ def _end_of(tags: list[Tag], at: int) -> int:
     return len(tags) - 1 if otherwise is None else otherwise
 
 
+def _end_of_open(tags: list[Tag], at: int) -> int:
+    """``_end_of`` for an element that may lack an end tag."""
+    name, within = tags[at].name, []
+    for k in range(at + 1, len(tags)):
+        tag = tags[k]
+        if not tag.closes:
+            if not within and tag.name in _ENDED_BY[name]:
+                return k - 1
+            if tag.name in _HOLDERS:
+                within.append(tag.name)
+        elif tag.name in within:
+            while within.pop() != tag.name:
+                pass
+        elif not within and tag.name == name:
+            return k
+        elif tag.name in _ENDED_BY:
+            if not within and (name == "p" or tag.name == "tr" and name in ("td", "th")):
+                return k - 1
+        elif tag.name in _HOLDERS:
+            return k - 1
+    return len(tags) - 1
+
+
+def _holds_main(tags: list[Tag], first: bool) -> bool:
+    """Whether main, or the page's ``first`` article, begins among ``tags``; later articles may be comments or teasers."""
+    return any(not tag.closes and (tag.name == "main" or first and tag.name == "article") for tag in tags)
+
+
 @dataclass
 class Block:
     text: str
@@ -122,6 +175,7 @@ def blocks(page: str) -> list[Block]:
     tags, found, parts = _tags(page), [], []
     linked = links = inside = 0
     at = k = 0
+    first = True
 
     def close() -> None:
         nonlocal linked
@@ -140,10 +194,15 @@ def blocks(page: str) -> list[Block]:
         if tag.name in BLOCK_TAGS or tag.name in DROPPED_TAGS:
             close()
             links = 0
-            if not tag.closes and _is_boilerplate(tag, inside > 0):
-                k = _end_of(tags, k)
-                at = tags[k].end
+            last = _end_of(tags, k) if not tag.closes and _is_boilerplate(tag, inside > 0) else None
+            if last is not None and not _holds_main(tags[k + 1 : last + 1], first):
+                if tags[last].closes and tags[last].name == tag.name:
+                    at = tags[last].end
+                else:  # without an end tag, the text before the next tag belongs to it as well
+                    at = tags[last + 1].start if last + 1 < len(tags) else len(page)
+                k = last
             elif tag.name in _MAIN:
+                first = False
                 inside = max(0, inside + (-1 if tag.closes else 1))
         elif tag.name == "br" or tag.name in RAW_TAGS:
             parts.append(" ")

@@ -155,6 +155,16 @@ def test_page_text_leaves_out_what_is_not_the_article(spark):
     assert language.identify(table, docs).where("page_id = 1").first().language == "en"
 
 
+def test_page_text_keeps_what_only_looks_like_boilerplate():
+    story = "It was the best of times, it was the worst of times, and so on for a while in the book."
+    for name in ("site has-sidebar", "no-sidebar", "widget"):
+        assert pages.main_text(f"<div class='{name}'><article><p>{story}</p></article></div>") == story
+    for notice in ("<p class=notice>Old<p>", "<ul><li class=menu>Old<li>", "<ul><li class=menu><p>Old</ul><p>", "<table><tr><td class=ad>Old<td>"):
+        assert pages.main_text(f"<article>{notice}{story}</article>") == story
+    assert pages.main_text(f"<hr class=ad><p>{story}</p><p class=notice>Old") == story
+    assert pages.main_text(f"<article><p>{story}</p><div id=comments><article>First!</article></div></article>") == story
+
+
 def test_longest_rule_decides(spark):
     addresses = ["HTTP://Www.Example.NET/en/1?q", "http://a.net/x", "http://a.net", "http://b.example.com/de/", "nothing", None, "http://casino-1.example.com/#a"]
     table = spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string")
