@@ -11,6 +11,7 @@ domains on the collection.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,6 @@ from pyspark.sql import functions as F
 from changemart.llm.pages import main_text
 from changemart.llm.tasks import by_slices, lean_batches, settled, small
 
-#: Documents with a known language, those with the smallest id hashes, that train
-#: the text model.
-TRAINING_DOCS = 4000
-#: Characters that each of them gives at most.
-TRAINING_CHARS = 2000
 BUCKETS = 1 << 13
 #: Letters beyond which more text adds no more certainty.
 MOST_LETTERS = 100
@@ -41,22 +37,25 @@ def _trigrams(text: str) -> np.ndarray:
 
 
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and the log chance of each trigram in them, from at most ``TRAINING_DOCS`` documents.
+    """Languages and the log chance of each trigram in them, from all documents of known language.
 
-    Tasks first keep the share of id hashes that holds twice as many documents, so what
-    reaches the driver does not grow with the collection.
+    Tasks count trigrams; ``BUCKETS`` counts per language reach the driver.
     """
-    known = docs.where("lang IS NOT NULL")
-    share = min(1.0, 2 * TRAINING_DOCS / max(known.count(), 1))
-    highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
-    texts = known.where("text IS NOT NULL").select(
-        F.xxhash64("doc_id").alias("place"), "doc_id", "lang", F.substring("text", 1, TRAINING_CHARS).alias("text")
-    )
-    rows = texts.where(F.col("place") <= highest).orderBy("place", "doc_id").limit(TRAINING_DOCS).select("lang", "text").collect()
-    languages = sorted({row.lang for row in rows})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
+                total += np.bincount(_trigrams(text.as_py()), minlength=BUCKETS)
+        for lang, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * BUCKETS), pa.array(np.arange(BUCKETS)), pa.array(total)], ["lang", "bucket", "n"])
+
+    known = lean_batches(docs).where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    rows = known.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    languages = sorted(rows["lang"].unique())
     counts = np.full((len(languages), BUCKETS), 0.5)
-    for row in rows:
-        counts[languages.index(row.lang)] += np.bincount(_trigrams(row.text), minlength=BUCKETS)
+    counts[np.searchsorted(languages, rows["lang"]), rows["bucket"].astype(int)] += rows["n"]
     return languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
 
 

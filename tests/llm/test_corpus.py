@@ -165,6 +165,14 @@ def test_page_text_keeps_what_only_looks_like_boilerplate():
     assert pages.main_text(f"<article><p>{story}</p><div id=comments><article>First!</article></div></article>") == story
 
 
+def test_rare_language_has_a_model(spark):
+    rows = [(k, "en", "it was the best of times") for k in range(20_000)] + [(20_000, "de", "x " * 2000 + "es war die beste der zeiten " * 99)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    page = "<html lang=de><p>" + "es war die beste der zeiten " * 9
+    table = spark.createDataFrame([(1, "http://a.example", page)], "page_id long, url string, html string")
+    assert language.identify(table, docs).first().language == "de"
+
+
 def test_longest_rule_decides(spark):
     addresses = ["HTTP://Www.Example.NET/en/1?q", "http://a.net/x", "http://a.net", "http://b.example.com/de/", "nothing", None, "http://casino-1.example.com/#a"]
     table = spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string")
