@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changemart.llm import language, mixing, neighbours, pages, personal, quality, simhash, tokens, topk, urls
+from changemart.llm import (
+    alignment, language, mixing, neighbours, pages, personal, quality, repeats, simhash, tokens, topk, urls, warc,
+)
+from changemart.session import fresh_work_dir
 
 #: Crawl rules as (host, path, verdict); a host stands for its subdomains as well.
 CRAWL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -66,3 +69,34 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked."""
     return urls.judge(_table(spark, tables_dir, "pages"), CRAWL_RULES)
+
+
+#: The run that repeats most, by exact comparison; of equal ones the first.
+_STRONGEST = """reduce(runs, CAST(NULL AS struct<start: bigint, length: bigint, period: bigint>), (most, run) ->
+    if(most IS NULL OR run.length * most.period > most.length * run.period, run, most))"""
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document its number of runs, the strongest one, and digests of all runs and of the text without them."""
+    found = repeats.collapse_runs(docs).selectExpr("doc_id", "runs", "text", f"{_STRONGEST} AS strongest")
+    return found.selectExpr(
+        "doc_id", "CAST(size(runs) AS bigint) AS n_runs", "strongest.start", "strongest.length", "strongest.period",
+        "1000 * strongest.length div strongest.period AS exponent_milli",
+        "sha2(array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), ''), 256) AS runs_sha256",
+        "sha2(text, 256) AS collapsed_sha256")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, with corpus-wide link counts."""
+    aligned = alignment.align(_table(spark, tables_dir, "documents"), alignment.read_vocabularies())
+    digests = aligned.selectExpr(
+        "doc_id", "n_first AS n_a", "n_second AS n_b", "n_groups", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256", "pairs")
+    return alignment.with_link_counts(digests).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, equal ones once, and list what the archives hold."""
+    folder = fresh_work_dir(spark, "archives")
+    warc.archive_pages(_table(spark, tables_dir, "pages"), folder)
+    return warc.archived_pages(spark, folder)

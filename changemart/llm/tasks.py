@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changemart.session import shared_dir
+from changemart.session import fresh_work_dir, shared_dir
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -21,6 +21,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """As ``settled``, but kept as Parquet, which takes far less room for lists of numbers."""
+    path = fresh_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lean_batches(df: DataFrame) -> DataFrame:
     """``df``, with its session set to hand texts to Python in small batches.
 
@@ -58,3 +65,16 @@ def small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     kept = settled(df)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def frequent_and_rare(rows: DataFrame, values: DataFrame, keys: list[str], count: str, most: int = 1 << 20) -> DataFrame:
+    """``rows`` joined with the ``values`` of their ``keys``, hot keys without a shuffle.
+
+    ``values`` has each key once, with its ``count`` among all rows.  Keys that hold more
+    than one in ``most`` of the total are fewer than ``most`` at any size of the corpus;
+    they are sent to all tasks.  Rows with other keys are joined by shuffle.
+    """
+    total = values.agg(F.sum(count)).first()[0] or 0
+    frequent = F.broadcast(values.where(F.col(count) > total / most))
+    rare = rows.join(frequent.select(*keys), keys, "left_anti").join(values.where(F.col(count) <= total / most), keys)
+    return rows.join(frequent, keys).unionByName(rare)
