@@ -33,6 +33,7 @@ def sales_lines(
     year: int | None = None,
     country: str | None = None,
     category: str | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Live order lines with net value, order month, ship-to country and category.
 
@@ -42,7 +43,8 @@ def sales_lines(
     With a filter, only lines that have some stored version passing it can
     qualify (their latest version must pass it), so those lines are picked first
     and only their versions are ranked; the year becomes an order-date range
-    that reaches the Parquet scan.
+    that reaches the Parquet scan.  With ``live``, ``facts`` holds live lines only and no
+    version is ranked.
     """
     geo = latest_versions(geography, DIM_GEOGRAPHY).select(
         "geography_key", F.col("country").alias("ship_country"))
@@ -50,12 +52,11 @@ def sales_lines(
         "product_key", F.col("product_alternate_key").alias("product_id"), "category_name")
     cust = latest_versions(customers, DIM_CUSTOMER).select(
         "customer_key", F.col("customer_alternate_key").alias("customer_id"))
-    if year is not None or country is not None or category is not None:
+    if not live and (year is not None or country is not None or category is not None):
         facts = facts.join(_candidate_lines(facts, geo, prod, year, country, category),
                            ["order_id", "product_key"], "left_semi")
-    live = active_rows(facts, FACT_ORDERS)
     lines = (
-        live.select(
+        (facts if live else active_rows(facts, FACT_ORDERS)).select(
             "order_id", "product_key", "customer_key", "geography_key", "order_date",
             "unit_price", "quantity", "discount",
         )
@@ -71,7 +72,7 @@ def sales_lines(
         net_value(F.col("unit_price"), F.col("quantity"), F.col("discount")).alias("net"),
     )
     if year is not None:
-        lines = lines.where(F.col("order_year") == F.lit(int(year)))
+        lines = lines.where(_in_year(year))
     if country is not None:
         lines = lines.where(F.col("ship_country") == F.lit(country))
     if category is not None:
@@ -79,14 +80,18 @@ def sales_lines(
     return lines
 
 
+def _in_year(year: int) -> Column:
+    """A range of order dates, which the Parquet scan can skip by."""
+    start, end = (datetime(int(y), 1, 1, tzinfo=timezone.utc) for y in (year, int(year) + 1))
+    return (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))
+
+
 def _candidate_lines(facts: DataFrame, geo: DataFrame, prod: DataFrame, year: int | None,
                      country: str | None, category: str | None) -> DataFrame:
     """Keys of lines with at least one stored version that passes every filter."""
     rows = facts.select("order_id", "product_key", "geography_key", "order_date")
     if year is not None:
-        start = datetime(int(year), 1, 1, tzinfo=timezone.utc)
-        end = datetime(int(year) + 1, 1, 1, tzinfo=timezone.utc)
-        rows = rows.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end)))
+        rows = rows.where(_in_year(year))
     if country is not None:
         keys = geo.where(F.col("ship_country") == F.lit(country)).select("geography_key")
         rows = rows.join(keys, "geography_key", "left_semi")

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changemart.functions.calendar import calendar_row
-from changemart.functions.keys import IDENTITY_PARTS, generated_key, geography_key, identity
+from changemart.functions.keys import GENERATED_KEY_BASE, IDENTITY_PARTS, generated_key, geography_key, identity
 from changemart.operators.state import active_rows, latest_versions, top_one
 from changemart.specs import (
     CATEGORY_NAMES, CUSTOMER_COLUMNS, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS,
@@ -83,6 +83,21 @@ def assign_surrogate_keys(customers: DataFrame, products: DataFrame,
     )
 
 
+class KeyCollision(RuntimeError):
+    """One generated key stands for two members."""
+
+
+def key_collisions(added: DataFrame, stored: DataFrame, key: str, natural: Column) -> DataFrame:
+    """``key``, ``one``, ``other``: generated keys of new rows that already stand for another member.
+
+    Only stored rows with the new rows' keys are looked at.
+    """
+    made = added.where(F.col(key) >= GENERATED_KEY_BASE)
+    same = stored.join(made.select(key).distinct(), key, "left_semi")
+    members = [rows.select(F.col(key).alias("key"), natural.cast("string").alias("member")) for rows in (made, same)]
+    return members[0].union(members[1]).groupBy("key").agg(F.min("member").alias("one"), F.max("member").alias("other")).where("one <> other")
+
+
 # --------------------------------------------------------------- geography
 def active_identities(dim_geography: DataFrame) -> DataFrame:
     """Per address identity, the lowest key among active members (the one lookups use)."""

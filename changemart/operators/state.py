@@ -71,14 +71,16 @@ def with_row_keys(log: DataFrame) -> DataFrame:
     ).selectExpr(*[_q(c) for c in log.columns], f"CASE source_table {cases} END AS _key")
 
 
-def surviving_events(log: DataFrame) -> DataFrame:
+def surviving_events(log: DataFrame, key: str | None = None) -> DataFrame:
     """The events that current state rests on: each row key's latest, unless it is a delete.
 
     Rebuilding any captured table from these gives the same rows as from the whole
-    log, also after newer events are added.
+    log, also after newer events are added.  ``key`` names a column to add with the first
+    field of the row key, which an order and its lines share.
     """
     latest = top_one(with_row_keys(log), ["source_table", "_key"], ["event_id DESC"])
-    return latest.where("after_data IS NOT NULL AND operation <> 'd'").select(*log.columns)
+    added = [F.get("_key", F.lit(0)).alias(key)] if key else []
+    return latest.where("after_data IS NOT NULL AND operation <> 'd'").select(*log.columns, *added)
 
 
 def _lit(text: str) -> str:

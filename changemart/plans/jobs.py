@@ -17,11 +17,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changemart.functions.keys import IDENTITY_PARTS, identity
 from changemart.operators import dimensions, facts, incremental, quality
 from changemart.operators.state import active_rows, latest_versions, newer_than_stored, surviving_events
 from changemart.plans.loading import LoadInputs, UnresolvedReferences, open_store, utc_now
+from changemart.session import kept
 from changemart.sources import sinks
-from changemart.sources.store import Commit, Store
+from changemart.sources.store import Commit, Store, union_all
 from changemart.specs import (
     DEFAULT_BATCH_SIZE, DEFAULT_PIPELINE, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, FACT_ORDERS,
     VERSIONED_TABLES, WAREHOUSE_TABLES,
@@ -32,6 +34,9 @@ log = logging.getLogger(__name__)
 #: Table of the events that current state rests on, and the pipeline that keeps it.
 STATE_SNAPSHOT = "state_snapshot"
 
+#: Tables of the live order lines and of the orders whose lines a later batch has written anew.
+LIVE_FACTS, LIVE_ORDERS = "live_facts", "live_orders"
+
 
 class UnsupportedTables(RuntimeError):
     """Pending events come from tables the loader does not handle."""
@@ -89,7 +94,7 @@ def advance(store: Store, pipeline: str = DEFAULT_PIPELINE, high: int | None = N
         (F.col("event_id") > F.lit(w)) & (F.col("event_id") <= F.lit(high)) & ~F.col("processed")
     ).select("event_id")
     marks = store.stage_marks(to_mark, at, batch_id)
-    marked = store.count_marks(marks)
+    marked = store.written[marks]["rows"]
     store.commit(Commit(batch_id=batch_id, pipeline_name=pipeline, previous_event_id=w, last_event_id=high,
                         appended=dict(staged or {}), replaced=dict(replaced or {}), marks=marks, committed_at=at))
     return Advance(pipeline, w, high, marked, batch_id)
@@ -115,7 +120,7 @@ def _count(df: DataFrame) -> int:
 
 def held_orders(store: Store) -> DataFrame | None:
     """Orders (``order_id``) that the last batch held back, None when there are none."""
-    if not store.base_batch("held_orders"):
+    if not store.is_replaced("held_orders"):
         return None
     held = store.table("held_orders")
     return None if held.isEmpty() else held
@@ -161,86 +166,124 @@ def load_batch(store: Store, pipeline: str = DEFAULT_PIPELINE, limit: int | None
             high, only_held = low, True
     inputs = LoadInputs(store.table, run_at=run_at, pipeline=pipeline, log=log_df, watermarks=marks,
                         low=low, high=high, everything=everything, keep_scope=True, held=held_before,
-                        state_events=state_events(store))
-    try:
-        bad = incremental.unsupported_tables(inputs.pending).collect()
-        if bad and unsupported == "raise":
-            raise UnsupportedTables(", ".join(f"{r['source_table']!r}: {r['events']}" for r in bad))
-
-        resolved = inputs.resolved(inputs.batch_lines, scoped=True).persist()
-        batch_id = store.next_batch_id()
-        desired = None
-        try:
-            unresolved = facts.unresolved_references(resolved)
-            if on_missing == "raise":
-                missing = unresolved.limit(20).collect()
-                if missing:
-                    raise UnresolvedReferences("; ".join(
-                        f"order {r['order_id']} product {r['product_id']}: {r['reference']}={r['missing_value']}"
-                        for r in missing))
-            replaced = {"held_orders": store.stage(
-                "held_orders", unresolved.select(F.col("order_id").cast("bigint").alias("order_id")).distinct(), batch_id)}
-            held = store.version("held_orders", replaced["held_orders"])
-            still_held = _count(held)
-            if only_held and still_held == _count(inputs.affected):
-                return None
-            orders = inputs.affected.join(held, "order_id", "left_anti")
-            held_ids = held.select(F.col("order_id").alias("_held_order"))
-            lines = resolved.join(held_ids, F.col("order_id").cast("bigint") == F.col("_held_order"), "left_anti")
-            geography = store.table("dim_geography")
-            customers = inputs.customer_changes()
-            products = inputs.product_changes(check_suppliers=on_missing == "raise")
-            candidates = dimensions.customer_address_candidates(inputs.changed_customers).unionByName(
-                dimensions.ship_to_candidates(lines.where(
-                    F.col("product_ok") & F.col("customer_ok") & F.col("employee_ok") & F.col("shipper_ok"))))
-            new_geo = dimensions.new_geography_members(candidates, geography)
-            new_dates = dimensions.extend_calendar(lines, store.table("dim_date"))
-            # The batch's desired facts feed both the new versions and the retractions.
-            desired = facts.desired_facts(lines, geography, run_at).persist()
-            retracted = facts.retract_facts(store.table("fact_orders"), orders, desired, run_at)
-            fact_rows = facts.fact_changes(desired, retracted, orders)
-
-            touched = store.table("fact_orders").join(orders, "order_id", "left_semi")
-            staged: dict[str, str] = {}
-            counts: dict[str, int] = {}
-            for name, df in (
-                ("dim_geography", newer_than_stored(new_geo, geography, DIM_GEOGRAPHY)),
-                ("dim_date", new_dates),
-                ("dim_customer", newer_than_stored(customers, store.table("dim_customer"), DIM_CUSTOMER)),
-                ("dim_products", newer_than_stored(products, store.table("dim_products"), DIM_PRODUCTS)),
-                ("fact_orders", newer_than_stored(fact_rows, touched, FACT_ORDERS)),
-            ):
-                staged[name] = store.stage(name, df, batch_id)
-                counts[name] = _count(store.version(name, staged[name]))
-        finally:
-            resolved.unpersist()
-            if desired is not None:
-                desired.unpersist()
-
-        if validate:
-            names = ("fact_orders", "dim_customer", "dim_products", "dim_employees", "dim_shippers", "dim_geography")
-            read = store.reader(staged)
-            scope = {"orders": orders, "customers": inputs.changed_ids("customer"),
-                     "products": inputs.changed_ids("product")}
-            quality.enforce(quality.validate_incremental_warehouse({n: read(n) for n in names}, scope))
-
-        if everything:
-            store.commit(Commit(batch_id=batch_id, appended=staged, replaced=replaced, committed_at=run_at))
-            marked = 0
-            high_id = None
-        else:
-            result = advance(store, pipeline, high=high, staged=staged, replaced=replaced, batch_id=batch_id, at=run_at)
-            marked = result.marked
-            high_id = result.last_event_id
-        events = marked if not everything else _count(inputs.pending.select("event_id"))
-        return {
-            "batch_id": batch_id, "low_event_id": low, "high_event_id": high_id, "events": events,
-            "customers": counts["dim_customer"], "products": counts["dim_products"],
-            "geographies": counts["dim_geography"], "dates": counts["dim_date"],
-            "facts": counts["fact_orders"], "marked": marked, "held_orders": still_held,
-        }
-    finally:
-        inputs.release()
+                        state_events=lambda keys: state_events(store, keys))
+    bad = incremental.unsupported_tables(inputs.pending).collect()
+    if bad and unsupported == "raise":
+        raise UnsupportedTables(", ".join(f"{r['source_table']!r}: {r['events']}" for r in bad))
+
+    resolved = kept(inputs.resolved(inputs.batch_lines, scoped=True))
+    batch_id = store.next_batch_id()
+    unresolved = facts.unresolved_references(resolved)
+    if on_missing == "raise":
+        missing = unresolved.limit(20).collect()
+        if missing:
+            raise UnresolvedReferences("; ".join(
+                f"order {r['order_id']} product {r['product_id']}: {r['reference']}={r['missing_value']}"
+                for r in missing))
+    replaced = {"held_orders": store.stage(
+        "held_orders", unresolved.select(F.col("order_id").cast("bigint").alias("order_id")).distinct(), batch_id)}
+    held = store.version("held_orders", replaced["held_orders"])
+    still_held = store.written[replaced["held_orders"]]["rows"]
+    if only_held and still_held == _count(inputs.affected):
+        return None
+    orders = inputs.affected.join(held, "order_id", "left_anti")
+    held_ids = held.select(F.col("order_id").alias("_held_order"))
+    lines = resolved.join(held_ids, F.col("order_id").cast("bigint") == F.col("_held_order"), "left_anti")
+    geography = store.table("dim_geography")
+    customers = inputs.customer_changes()
+    products = inputs.product_changes(check_suppliers=on_missing == "raise")
+    candidates = dimensions.customer_address_candidates(inputs.changed_customers).unionByName(
+        dimensions.ship_to_candidates(lines.where(
+            F.col("product_ok") & F.col("customer_ok") & F.col("employee_ok") & F.col("shipper_ok"))))
+    new_geo = dimensions.new_geography_members(candidates, geography)
+    new_dates = dimensions.extend_calendar(lines, store.table("dim_date"))
+    # The batch's desired facts feed both the new versions and the retractions.
+    desired = kept(facts.desired_facts(lines, geography, run_at))
+    touched = kept(store.table("fact_orders").join(orders, "order_id", "left_semi"))
+    retracted = facts.retract_facts(touched, orders, desired, run_at)
+    fact_rows = facts.fact_changes(desired, retracted, orders)
+
+    staged: dict[str, str] = {}
+    for name, df in (
+        ("dim_geography", newer_than_stored(new_geo, geography, DIM_GEOGRAPHY)),
+        ("dim_date", new_dates),
+        ("dim_customer", newer_than_stored(customers, store.table("dim_customer"), DIM_CUSTOMER)),
+        ("dim_products", newer_than_stored(products, store.table("dim_products"), DIM_PRODUCTS)),
+        ("fact_orders", newer_than_stored(fact_rows, touched, FACT_ORDERS)),
+    ):
+        staged[name] = store.stage(name, df, batch_id)
+    counts = {name: store.written[version]["rows"] for name, version in staged.items()}
+    _check_keys(store, staged)
+    staged |= stage_live_facts(store, staged["fact_orders"], orders, batch_id)
+
+    if validate:
+        names = ("fact_orders", "dim_customer", "dim_products", "dim_employees", "dim_shippers", "dim_geography")
+        read = store.reader(staged)
+        scope = {"orders": orders, "customers": inputs.changed_ids("customer"),
+                 "products": inputs.changed_ids("product")}
+        quality.enforce(quality.validate_incremental_warehouse({n: read(n) for n in names}, scope))
+
+    if everything:
+        store.commit(Commit(batch_id=batch_id, appended=staged, replaced=replaced, committed_at=run_at))
+        marked = 0
+        high_id = None
+    else:
+        result = advance(store, pipeline, high=high, staged=staged, replaced=replaced, batch_id=batch_id, at=run_at)
+        marked = result.marked
+        high_id = result.last_event_id
+    events = marked if not everything else _count(inputs.pending.select("event_id"))
+    return {
+        "batch_id": batch_id, "low_event_id": low, "high_event_id": high_id, "events": events,
+        "customers": counts["dim_customer"], "products": counts["dim_products"],
+        "geographies": counts["dim_geography"], "dates": counts["dim_date"],
+        "facts": counts["fact_orders"], "marked": marked, "held_orders": still_held,
+    }
+
+
+def _check_keys(store: Store, staged: dict[str, str]) -> None:
+    """Fail if a key generated for a new member already stands for another one."""
+    natural = {"dim_customer": ("customer_key", F.col("customer_alternate_key")),
+               "dim_products": ("product_key", F.col("product_alternate_key")),
+               "dim_geography": ("geography_key", identity(list(IDENTITY_PARTS)))}
+    found = union_all([
+        dimensions.key_collisions(store.version(name, staged[name]), store.table(name), key, member).withColumn("table", F.lit(name))
+        for name, (key, member) in natural.items()]).limit(5).collect()
+    if found:
+        raise dimensions.KeyCollision("; ".join(f"{r['table']} {r['key']}: {r['one']!r}, {r['other']!r}" for r in found))
+
+
+# ------------------------------------------------------------- live order lines
+def _live_base(store: Store, live: DataFrame, batch_id: int) -> dict[str, str]:
+    """Stage the live order lines anew; the replaced tables by name."""
+    rows = live.withColumn("_batch", F.lit(0).cast("bigint"))
+    none = rows.select("order_id", "_batch").where(F.lit(False))
+    return {LIVE_FACTS: store.stage(LIVE_FACTS, rows, batch_id, like=rows), LIVE_ORDERS: store.stage(LIVE_ORDERS, none, batch_id, like=none)}
+
+
+def stage_live_facts(store: Store, version: str, orders: DataFrame, batch_id: int) -> dict[str, str]:
+    """Stage a batch's live lines for the orders it touched, if live lines are kept; the versions by table."""
+    if not store.is_replaced(LIVE_FACTS):
+        return {}
+    label = F.lit(batch_id).cast("bigint").alias("_batch")
+    lines = store.version("fact_orders", version).where("is_deleted = 0").select("*", label)
+    return {LIVE_FACTS: store.stage(LIVE_FACTS, lines, batch_id), LIVE_ORDERS: store.stage(LIVE_ORDERS, orders.select("order_id", label), batch_id)}
+
+
+def live_facts(store: Store) -> DataFrame:
+    """The live order lines of the warehouse.
+
+    A compaction stores them, and every load adds all lines of the orders it touched.
+    The last batch that touched an order has its lines, so no versions are ranked.  Where
+    they are not kept, or facts were written without them, the fact versions are ranked.
+    """
+    since = store.commits_since(LIVE_FACTS)
+    if since is None or any("fact_orders" in {**c.appended, **c.replaced} and LIVE_FACTS not in c.appended for c in since):
+        return active_rows(store.table("fact_orders"), FACT_ORDERS)
+    lines = store.table(LIVE_FACTS)
+    if since:
+        newest = store.table(LIVE_ORDERS).groupBy("order_id").agg(F.max("_batch").alias("_newest"))
+        lines = lines.join(newest, "order_id", "left").where("_newest IS NULL OR _batch = _newest")
+    return lines.select(*FACT_ORDERS.columns)
 
 
 def summary_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -318,10 +361,10 @@ def refresh(store: Store, snapshots: Mapping[str, DataFrame] | None = None,
     replaced: dict[str, str] = {}
     report = []
     for name, snapshot in snapshots.items():
-        expected = _count(snapshot)
         renamed = snapshot.withColumns({c: F.expr(sql) for c, sql in (columns or {}).get(name, {}).items()})
         replaced[name] = store.stage(name, conform(renamed, store.seed(name), run_at), batch_id, like=store.seed(name))
-        written = _count(store.version(name, replaced[name]))
+        # The write counts the rows it gets from the source; the stored ones are read back.
+        expected, written = store.written[replaced[name]]["rows"], _count(store.version(name, replaced[name]))
         report.append((name, expected, written, expected == written))
     mismatched = [r for r in report if not r[3]]
     if mismatched:
@@ -344,7 +387,7 @@ def refresh(store: Store, snapshots: Mapping[str, DataFrame] | None = None,
 def compact(store: Store) -> dict[str, str]:
     """Rewrite each versioned table to its newest version per key, tombstones kept.
 
-    All tables switch to their compacted versions in one commit.  Returns the
+    The live order lines are stored beside them, for reports.  All tables switch to their compacted versions in one commit.  Returns the
     written version of each table.
     """
     batch_id = store.next_batch_id()
@@ -352,7 +395,8 @@ def compact(store: Store) -> dict[str, str]:
     for spec in VERSIONED_TABLES:
         current = store.table(spec.name)
         replaced[spec.name] = store.stage(spec.name, latest_versions(current, spec), batch_id, like=current)
-    store.commit(Commit(batch_id=batch_id, replaced=replaced))
+    live = _live_base(store, store.version(FACT_ORDERS.name, replaced[FACT_ORDERS.name]).where("is_deleted = 0"), batch_id)
+    store.commit(Commit(batch_id=batch_id, replaced=replaced | live))
     return replaced
 
 
@@ -370,29 +414,32 @@ def compact_log(store: Store) -> str:
     return version
 
 
-def state_events(store: Store) -> DataFrame:
+def state_events(store: Store, keys: DataFrame | None = None) -> DataFrame:
     """The events to rebuild current state from: the stored snapshot and all newer ones.
 
-    Without a snapshot that is the whole change log.
+    Without a snapshot that is the whole change log.  ``keys`` (the first field of row keys, as
+    text) limits the snapshot to the folders that can hold their rows.
     """
     log_df = store.change_log()
-    if not store.base_batch(STATE_SNAPSHOT):
+    if not store.is_replaced(STATE_SNAPSHOT):
         return log_df
     covered = incremental.watermark_value(store.watermarks(), STATE_SNAPSHOT)
-    return store.table(STATE_SNAPSHOT).unionByName(log_df.where(F.col("event_id") > F.lit(covered)))
+    snapshot = store.table(STATE_SNAPSHOT) if keys is None else store.rows_of_keys(STATE_SNAPSHOT, keys)
+    return snapshot.unionByName(log_df.where(F.col("event_id") > F.lit(covered)))
 
 
 def compact_history(store: Store) -> str:
     """Store the events that current state rests on, so rebuilds stop growing with the log.
 
-    Only events newer than the last snapshot are folded into it.  One commit
-    publishes the new snapshot with the highest event id it covers; the change log
-    itself stays whole.  Returns the written version.
+    Only events newer than the last snapshot are folded into it.  They are laid out by row
+    key, so that a load reads only what its batch touches.  One commit publishes the new
+    snapshot with the highest event id it covers; the change log itself stays whole.
+    Returns the written version.
     """
     batch_id = store.next_batch_id()
     end = int(store.change_log().agg(F.coalesce(F.max("event_id"), F.lit(0))).collect()[0][0])
     events = state_events(store).where(F.col("event_id") <= F.lit(end))
-    version = store.stage(STATE_SNAPSHOT, surviving_events(events), batch_id)
+    version = store.stage_by_key(STATE_SNAPSHOT, surviving_events(events, key="_key0"), "_key0", batch_id, rows=events.count())
     store.commit(Commit(batch_id=batch_id, pipeline_name=STATE_SNAPSHOT, last_event_id=end,
                         replaced={STATE_SNAPSHOT: version}))
     return version

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changemart.operators import dimensions, facts, incremental, state
-from changemart.session import fresh_work_dir, prepare
+from changemart.session import fresh_work_dir, kept, prepare
 from changemart.sources.store import Commit, Store
 from changemart.sources.tables import Tables
 from changemart.specs import DEFAULT_PIPELINE, DIM_EMPLOYEES, DIM_SHIPPERS
@@ -50,16 +50,18 @@ class LoadInputs:
     ``everything`` treats the whole log as pending (a rebuild).  ``held`` are orders
     (``order_id``) that earlier batches held back and this one tries again.  With
     ``keep_scope`` the batch's small key sets (changed ids, affected orders) are
-    persisted, since every step of a load reuses them; ``release`` drops them.
-    ``state_events`` are the events to rebuild current state from, by default the log.
+    computed once, since every step of a load reuses them.
+    ``state_events`` gives the events to rebuild current state from, for some row keys
+    (``_k0``, the first field) or for all when called with None; by default the log.
     """
 
     def __init__(self, read: Callable[[str], DataFrame], run_at: datetime | None = None,
                  pipeline: str = DEFAULT_PIPELINE, log: DataFrame | None = None,
                  watermarks: DataFrame | None = None, low: int | None = None,
                  high: int | None = None, everything: bool = False, keep_scope: bool = False,
-                 held: DataFrame | None = None, state_events: DataFrame | None = None):
-        self._state_events = state_events
+                 held: DataFrame | None = None,
+                 state_events: Callable[[DataFrame | None], DataFrame] | None = None):
+        self.events_of = state_events or (lambda keys: self.log)
         self.read = read
         self.held = held
         self.keep_scope = keep_scope
@@ -77,7 +79,7 @@ class LoadInputs:
 
     @cached_property
     def state_events(self) -> DataFrame:
-        return self._state_events if self._state_events is not None else self.log
+        return self.events_of(None)
 
     @cached_property
     def watermarks(self) -> DataFrame:
@@ -102,7 +104,7 @@ class LoadInputs:
 
     # ---------------------------------------------------------------- scope
     def _kept(self, df: DataFrame) -> DataFrame:
-        return df.persist() if self.keep_scope else df
+        return kept(df) if self.keep_scope else df
 
     @cached_property
     def changed(self) -> DataFrame:
@@ -131,19 +133,19 @@ class LoadInputs:
 
     @cached_property
     def changed_customers(self) -> DataFrame:
-        return self._kept(state.customers_current(
-            self.state_events, self.changed_ids("customer").select(F.col("natural_key").alias("_k0"))))
+        keys = self.changed_ids("customer").select(F.col("natural_key").alias("_k0"))
+        return self._kept(state.customers_current(self.events_of(keys), keys))
 
     @cached_property
     def changed_products(self) -> DataFrame:
-        return self._kept(state.products_current(
-            self.state_events, self.changed_ids("product").select(F.col("natural_key").alias("_k0"))))
+        keys = self.changed_ids("product").select(F.col("natural_key").alias("_k0"))
+        return self._kept(state.products_current(self.events_of(keys), keys))
 
     @cached_property
     def affected_lines(self) -> DataFrame:
         keys = self.affected.select(F.col("order_id").cast("string").alias("_k0"))
-        return facts.current_order_lines(
-            state.orders_current(self.state_events, keys), state.order_details_current(self.state_events, keys))
+        events = self.events_of(keys)
+        return facts.current_order_lines(state.orders_current(events, keys), state.order_details_current(events, keys))
 
     # -------------------------------------------------------------- lookups
     @cached_property
@@ -178,28 +180,22 @@ class LoadInputs:
         """Lines with dimension keys and resolution flags.
 
         Resolution needs to know which product and customer ids exist now.  With
-        ``scoped`` (a batch's few lines, already persisted) the current state is
+        ``scoped`` (a batch's few lines) the current state is
         ranked only for the ids of those lines; otherwise for every id.
         """
         if scoped:
             pids = lines.select(F.col("product_id").cast("string").alias("_k0")).distinct()
             cids = lines.select(F.col("customer_id").alias("_k0")).distinct()
-            products = state.products_current(self.state_events, pids)
-            customers = state.customers_current(self.state_events, cids)
+            products = state.products_current(self.events_of(pids), pids)
+            customers = state.customers_current(self.events_of(cids), cids)
         else:
             products, customers = self.products, self.customers
         return facts.resolve_references(lines, self.references(products, customers))
 
     @cached_property
     def batch_lines(self) -> DataFrame:
-        """The affected orders' current lines, persisted: every later step reuses them."""
-        return self.affected_lines.persist()
-
-    def release(self) -> None:
-        """Drop what the batch persisted."""
-        for name in ("batch_lines", "changed", "affected", "changed_customers", "changed_products"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        """The affected orders' current lines; every later step reuses them."""
+        return self._kept(self.affected_lines)
 
     # ------------------------------------------------------------- results
     def customer_changes(self) -> DataFrame:
@@ -243,10 +239,7 @@ def _append(spark: SparkSession, tables_dir: str, work_dir: str | None, run_at:
     inputs = LoadInputs(store.table, run_at=run_at, log=store.change_log(), watermarks=store.watermarks(),
                         keep_scope=True)
     batch_id = store.next_batch_id()
-    try:
-        staged = {name: store.stage(name, rows, batch_id) for name, rows in build(inputs).items()}
-    finally:
-        inputs.release()
+    staged = {name: store.stage(name, rows, batch_id) for name, rows in build(inputs).items()}
     store.commit(Commit(batch_id=batch_id, appended=staged))
     return store.version(*next(iter(staged.items())))
 

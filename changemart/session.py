@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -45,3 +45,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/changemart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder.
+
+    Later plans start from the kept rows: they stay small, and a lost executor costs no
+    recomputation.  Spark drops the files when nothing refers to them any more, if it is
+    set to clean checkpoints.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -7,7 +7,7 @@ many tasks and merges small months.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,12 +17,23 @@ from changemart.functions.calendar import month_number_key
 EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'+00:00'"
 
 
-def write_monthly(df: DataFrame, path: str) -> None:
-    """Write order facts in folders by ``order_month``, rows sorted by order and product key."""
-    (df.withColumn("order_month", month_number_key(F.col("order_date")))
-     .hint("rebalance", F.col("order_month"))
-     .sortWithinPartitions("order_month", "order_id", "product_key")
-     .write.mode("errorifexists").partitionBy("order_month").parquet(path))
+def counting(df: DataFrame, figures: dict[str, Column] | None = None) -> tuple[DataFrame, Observation]:
+    """``df`` and what its next action will see: ``rows`` and any other aggregates asked for."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in (figures or {}).items()]), seen
+
+
+def write_monthly(df: DataFrame, path: str, figures: dict[str, Column] | None = None) -> dict:
+    """Write order facts in folders by ``order_month``, rows sorted by order and product key.
+
+    Returns the number of ``rows`` written and the aggregates asked for in ``figures``.
+    """
+    laid_out = (df.withColumn("order_month", month_number_key(F.col("order_date")))
+                .hint("rebalance", F.col("order_month"))
+                .sortWithinPartitions("order_month", "order_id", "product_key"))
+    laid_out, counted = counting(laid_out, figures)
+    laid_out.write.mode("errorifexists").partitionBy("order_month").parquet(path)
+    return counted.get
 
 
 def export_value(field: T.StructField) -> Column:

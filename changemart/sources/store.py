@@ -16,6 +16,10 @@ Readers take the seed (or a table's latest replacement) plus the versions named
 by committed ledger rows, so a failed run is invisible and a retry simply writes
 new folders.  The ledger folder of a batch is created once; a second commit of
 the same batch fails, which keeps one writer per batch.
+
+A replacement is made from the commits up to some batch, which its ledger row names.
+Versions that others append while it is being written have later batches and stay
+readable beside it, so a compaction never loses a load or an ingest.
 """
 
 from __future__ import annotations
@@ -26,13 +30,19 @@ from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changemart.sources.sinks import write_monthly
+from changemart.sources.sinks import counting, write_monthly
 from changemart.sources.tables import read_table
-from changemart.specs import FACT_ORDERS, TABLE_SCHEMAS
+from changemart.specs import TABLE_SCHEMAS
+
+#: Rows that one folder of a table laid out by key holds on average, and the most folders.
+ROWS_PER_BUCKET, MOST_BUCKETS = 100_000, 1 << 16
+
+#: Tables laid out by order month.
+MONTHLY_TABLES = ("fact_orders", "live_facts")
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
@@ -44,7 +54,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("marks", T.StringType(), True),
     T.StructField("log_append", T.StringType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
-    T.StructField("epoch", T.LongType(), True),
+    T.StructField("covers", T.LongType(), True),
 ])
 
 
@@ -61,7 +71,12 @@ class Commit:
     marks: str | None = None
     log_append: str | None = None
     committed_at: datetime | None = None
-    epoch: int | None = None
+    #: The last batch that the replaced tables include; by default the one before ``batch_id`` as first given.
+    covers: int | None = None
+
+
+class ReplacedMeanwhile(RuntimeError):
+    """Another run has replaced a table since this one read it; run the job again."""
 
 
 class Store:
@@ -73,6 +88,8 @@ class Store:
         self.work_dir = work_dir.rstrip("/")
         self._commits: list[Commit] | None = None
         self._seeds: dict[str, DataFrame] = {}
+        #: Row counts and other figures of each version that this object has written.
+        self.written: dict[str, dict] = {}
 
     # ------------------------------------------------------------------ paths
     def _seed_path(self, name: str) -> str:
@@ -103,7 +120,7 @@ class Store:
                     previous_event_id=r.previous_event_id, last_event_id=r.last_event_id,
                     appended=dict(r.appended or {}), replaced=dict(r.replaced or {}),
                     marks=r.marks, log_append=r.log_append, committed_at=r.committed_at,
-                    epoch=r.epoch,
+                    covers=r.covers,
                 ) for r in rows),
                 key=lambda c: c.batch_id,
             )
@@ -144,40 +161,33 @@ class Store:
         return self._files(name).parquet(self._version_path(name, version))
 
     def table(self, name: str) -> DataFrame:
-        """A table as committed: its base plus every later appended version."""
-        commits = self.commits()
-        base_batch = 0
-        base = None
-        for c in commits:
-            if name in c.replaced:
-                base_batch = c.batch_id
-                base = self._files(name).parquet(self._version_path(name, c.replaced[name]))
-        if base is None:
-            try:
-                base = self.seed(name)
-            except AnalysisException:
-                base = None
-        parts = [
-            self._version_path(name, c.appended[name])
-            for c in commits if c.batch_id > base_batch and name in c.appended
-        ]
+        """A table as committed: its base plus every version appended since."""
+        base = self._base(name)
+        if base:
+            rows = self._files(name).parquet(self._version_path(name, base.replaced[name]))
+        else:
+            rows = self._seed_or_none(name)
+        later = [c for c in self.commits() if c.batch_id > (base.covers if base else 0)]
+        parts = [self._version_path(name, c.appended[name]) for c in later if name in c.appended]
         if name == "change_log":
-            parts += [
-                self._version_path(name, c.log_append)
-                for c in commits if c.batch_id > base_batch and c.log_append
-            ]
-        if base is None:
+            parts += [self._version_path(name, c.log_append) for c in later if c.log_append]
+        if rows is None:
             if not parts:
                 raise KeyError(f"table {name!r} has no seed and no committed version")
             return self._files(name).parquet(*parts)
-        if not parts:
-            return base
-        added = self._files(name).schema(base.schema).parquet(*parts)
-        return base.unionByName(added)
+        return rows.unionByName(self._files(name).schema(rows.schema).parquet(*parts)) if parts else rows
+
+    def _seed_or_none(self, name: str) -> DataFrame | None:
+        try:
+            return self.seed(name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
-    def count_marks(self, version: str) -> int:
-        """How many events a written version of processed marks holds."""
-        return self.spark.read.schema("event_id bigint").parquet(self._marks_path(version)).count()
+    def _base(self, name: str) -> Commit | None:
+        """The commit that last replaced a table."""
+        return max((c for c in self.commits() if name in c.replaced), key=lambda c: c.batch_id, default=None)
 
     def has_table(self, name: str) -> bool:
         try:
@@ -186,20 +196,23 @@ class Store:
         except KeyError:
             return False
 
-    def base_batch(self, name: str) -> int:
-        """The batch that last replaced a table (0 for the seed)."""
-        replaced = [c.batch_id for c in self.commits() if name in c.replaced]
-        return max(replaced) if replaced else 0
+    def commits_since(self, name: str) -> list[Commit] | None:
+        """The commits that a table's last replacement does not include; None if it was never replaced."""
+        base = self._base(name)
+        return base and [c for c in self.commits() if c.batch_id > base.covers and c is not base]
+
+    def is_replaced(self, name: str) -> bool:
+        """Whether some commit has replaced a table."""
+        return self._base(name) is not None
 
     def change_log(self) -> DataFrame:
         """The change log with the processed flags of committed batches applied.
 
-        Marks committed before the log's last replacement are already folded into
-        that replacement and are not joined again.
+        Marks that the log's last replacement includes are not joined again.
         """
         log = self.table("change_log")
-        base = self.base_batch("change_log")
-        marks = [self._marks_path(c.marks) for c in self.commits() if c.marks and c.batch_id > base]
+        base = self._base("change_log")
+        marks = [self._marks_path(c.marks) for c in self.commits() if c.marks and c.batch_id > (base.covers if base else 0)]
         if not marks:
             return log
         marked = (
@@ -247,11 +260,13 @@ class Store:
         return merged
 
     # ---------------------------------------------------------------- writers
-    def stage(self, name: str, df: DataFrame, batch_id: int, like: DataFrame | None = None) -> str:
+    def stage(self, name: str, df: DataFrame, batch_id: int, like: DataFrame | None = None,
+              figures: dict[str, Column] | None = None) -> str:
         """Write ``df`` as a new, not yet committed version of table ``name``.
 
         Columns are cast to the schema of ``like`` (default: the table itself); a
-        table without any stored version takes ``df``'s schema.
+        table without any stored version takes ``df``'s schema.  The write itself counts
+        its rows: ``written[version]`` has ``rows`` and the aggregates asked for in ``figures``.
         """
         version = self.new_version(batch_id)
         if like is None and self.has_table(name):
@@ -259,30 +274,61 @@ class Store:
         out = df if like is None else df.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
         path = self._version_path(name, version)
-        if name == FACT_ORDERS.name:
-            write_monthly(out, path)
+        if name in MONTHLY_TABLES:
+            self.written[version] = write_monthly(out, path, figures)
         else:
+            out, counted = counting(out, figures)
             out.write.mode("errorifexists").parquet(path)
+            self.written[version] = counted.get
+        return version
+
+    def stage_by_key(self, name: str, df: DataFrame, key: str, batch_id: int, rows: int) -> str:
+        """As ``stage``, in folders by a hash of the text column ``key``, which is not stored.
+
+        ``rows``, about how many there are, decides the number of folders; the version's name states it.
+        """
+        buckets = min(1 << (rows // ROWS_PER_BUCKET).bit_length(), MOST_BUCKETS)
+        version = f"{self.new_version(batch_id)}-by{buckets}"
+        laid_out, counted = counting(
+            df.withColumn("_bucket", _bucket(key, buckets)).drop(key).hint("rebalance", F.col("_bucket")).sortWithinPartitions("_bucket"))
+        laid_out.write.mode("errorifexists").partitionBy("_bucket").parquet(self._version_path(name, version))
+        self.written[version] = counted.get
         return version
 
+    def rows_of_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """Those rows of a table laid out by key that share a folder with one of ``keys`` (one text column).
+
+        At most one number per folder reaches the driver.
+        """
+        version = self._base(name).replaced[name]
+        buckets, path = int(version.rpartition("-by")[2]), self._version_path(name, version)
+        stored = self.version(name, version)
+        if buckets == 1:
+            return stored
+        wanted = [row[0] for row in keys.select(_bucket(keys.columns[0], buckets)).distinct().collect()]
+        rows = self.spark.read.schema(T.StructType([*stored.schema.fields, T.StructField("_bucket", T.IntegerType())])).parquet(path)
+        return rows.where(F.col("_bucket").isin(wanted)).drop("_bucket")
+
     def stage_marks(self, event_ids: DataFrame, processed_at: datetime, batch_id: int) -> str:
-        """Write the event ids a commit marks processed, with one shared time."""
+        """Write the event ids a commit marks processed, with one shared time; counted like ``stage``."""
         version = self.new_version(batch_id)
-        (event_ids.select(F.col("event_id").cast("bigint"))
-         .withColumn("processed_at", F.lit(processed_at).cast("timestamp"))
-         .write.mode("errorifexists").parquet(self._marks_path(version)))
+        marks, counted = counting(
+            event_ids.select(F.col("event_id").cast("bigint")).withColumn("processed_at", F.lit(processed_at).cast("timestamp")))
+        marks.write.mode("errorifexists").parquet(self._marks_path(version))
+        self.written[version] = counted.get
         return version
 
     def commit(self, commit: Commit) -> Commit:
         """Publish a batch: one ledger row makes all its staged versions visible.
 
-        If another pipeline has taken the batch id meanwhile, the next free one is
-        used.  A commit of the same pipeline in between makes this one fail, as it
-        was built on an older state.
+        If another run has taken the batch id meanwhile, the next free one is used.  What
+        that run appended stays visible.  A commit of the same pipeline in between, or one
+        that replaced the same table, makes this one fail, as it was built on an older state.
         """
         if commit.committed_at is None:
             commit.committed_at = datetime.now(timezone.utc)
-        wanted = commit.batch_id
+        if commit.covers is None:
+            commit.covers = commit.batch_id - 1
         while True:
             try:
                 self._write_ledger(commit)
@@ -291,21 +337,29 @@ class Store:
                 if error.getCondition() != "PATH_ALREADY_EXISTS":
                     raise
                 self._commits = None
-                if any(c.pipeline_name == commit.pipeline_name and c.batch_id >= wanted for c in self.commits()):
+                since = [c for c in self.commits() if c.batch_id > commit.covers]
+                if commit.pipeline_name and any(c.pipeline_name == commit.pipeline_name for c in since):
                     raise
+                replaced = sorted({name for c in since for name in c.replaced} & commit.replaced.keys())
+                if replaced:
+                    raise ReplacedMeanwhile(", ".join(replaced)) from error
                 commit.batch_id = max(self.next_batch_id(), commit.batch_id + 1)
 
     def _write_ledger(self, commit: Commit) -> None:
         row = (
             commit.batch_id, commit.pipeline_name, commit.previous_event_id,
             commit.last_event_id, commit.appended, commit.replaced, commit.marks,
-            commit.log_append, commit.committed_at, commit.epoch,
+            commit.log_append, commit.committed_at, commit.covers,
         )
         (self.spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(self._ledger_path(commit.batch_id)))
         self._commits = None
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("_bucket")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Union frames by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)

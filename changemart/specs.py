@@ -268,3 +268,10 @@ TABLE_SCHEMAS: dict[str, str] = {
         "is_deleted tinyint"
     ),
 }
+# Tables that jobs derive from these.
+TABLE_SCHEMAS |= {
+    "state_snapshot": TABLE_SCHEMAS["change_log"],
+    "live_facts": f"{TABLE_SCHEMAS['fact_orders']}, _batch bigint",
+    "live_orders": "order_id bigint, _batch bigint",
+    "held_orders": "order_id bigint",
+}

@@ -4,8 +4,8 @@ Each micro-batch counts its change records that no earlier batch has seen, per
 topic, operation and UTC hour of the record time, and stores those counts as
 increments.  The monitor's result sums the increments, so late records still
 land in their own hour, and a position delivered twice counts once.  Every
-batch commits its seen positions and increments together with its epoch; a
-batch replayed after a restart finds its epoch committed and adds nothing.
+batch commits its increments together with the positions counted, so a batch
+that comes again, after a restart or from a new checkpoint, adds nothing.
 """
 
 from __future__ import annotations
@@ -16,36 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changemart.operators.envelope import is_change, parse_records
 from changemart.sources.store import Commit, Store
+from changemart.streaming import offsets
 
 MONITOR_PIPELINE = "change_counts"
-POSITION = ["topic", "partition", "offset"]
 
+#: Table of the positions that the monitor has counted.
+COUNTED = "counted_offsets"
 
-def _already_applied(store: Store, pipeline: str, epoch: int) -> bool:
-    return any(c.pipeline_name == pipeline and c.epoch == epoch for c in store.commits())
 
-
-def count_batch(store: Store, batch: DataFrame, epoch: int, pipeline: str = MONITOR_PIPELINE) -> None:
+def count_batch(store: Store, batch: DataFrame, pipeline: str = MONITOR_PIPELINE) -> None:
     """Add one micro-batch's new change positions to the hourly counts."""
-    if _already_applied(store, pipeline, epoch):
-        return
-    changes = (
-        parse_records(batch).where(F.col("parsed") & is_change(F.col("op")))
-        .select(*POSITION, "timestamp", "op").dropDuplicates(POSITION)
-    )
-    if store.has_table("seen_positions"):
-        # Lowest offset per topic partition, a handful of rows: a literal predicate
-        # lets the scan of seen positions skip everything below it.
-        bounds = changes.groupBy("topic", "partition").agg(F.min("offset").alias("_low")).collect()
-        predicate = F.lit(False)
-        for b in bounds:
-            predicate = predicate | ((F.col("topic") == F.lit(b["topic"]))
-                                     & (F.col("partition") == F.lit(b["partition"]))
-                                     & (F.col("offset") >= F.lit(b["_low"])))
-        seen = store.table("seen_positions").where(predicate).select(*POSITION)
-        changes = changes.join(seen, POSITION, "left_anti")
-    changes = changes.persist()
+    counted = offsets.handled(store, COUNTED)
+    new = offsets.unhandled(batch, counted).persist()
     try:
+        if new.isEmpty():
+            return
+        changes = parse_records(new).where(F.col("parsed") & is_change(F.col("op"))).dropDuplicates(offsets.POSITION)
         increments = changes.groupBy(
             "topic", F.col("op").alias("operation"), F.date_trunc("hour", "timestamp").alias("window_start"),
         ).agg(
@@ -54,13 +40,12 @@ def count_batch(store: Store, batch: DataFrame, epoch: int, pipeline: str = MONI
             F.max("timestamp").alias("last_offset_time"),
         )
         batch_id = store.next_batch_id()
-        appended = {
-            "seen_positions": store.stage("seen_positions", changes.select(*POSITION), batch_id),
-            "change_count_increments": store.stage("change_count_increments", increments, batch_id),
-        }
-        store.commit(Commit(batch_id=batch_id, pipeline_name=pipeline, appended=appended, epoch=epoch))
+        store.commit(Commit(
+            batch_id=batch_id, pipeline_name=pipeline,
+            appended={"change_count_increments": store.stage("change_count_increments", increments, batch_id)},
+            replaced={COUNTED: store.stage(COUNTED, offsets.merged(counted, new), batch_id)}))
     finally:
-        changes.unpersist()
+        new.unpersist()
 
 
 def change_counts(store: Store) -> DataFrame:
@@ -80,7 +65,7 @@ def monitor_stream(raw: DataFrame, store: Store, checkpoint: str, trigger: dict
                    pipeline: str = MONITOR_PIPELINE) -> StreamingQuery:
     """Start the monitor over a stream of raw change records."""
     def process(batch: DataFrame, epoch_id: int) -> None:
-        count_batch(store, batch, epoch_id, pipeline)
+        count_batch(store, batch, pipeline)
 
     return (
         raw.writeStream.foreachBatch(process)

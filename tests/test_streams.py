@@ -75,9 +75,9 @@ def test_monitor_counts_a_position_once_across_batches_and_replays(spark):
     store = open_store(spark, "/nonexistent", tempfile.mkdtemp(prefix="monitor-"), "test")
     first = spark.createDataFrame([rec(1, "c", 1), rec(2, "u", 1), rec(2, "u", 1)], schema)
     second = spark.createDataFrame([rec(2, "u", 1), rec(3, "u", 2), rec(1, "c", 1)], schema)
-    monitor.count_batch(store, first, epoch=0)
-    monitor.count_batch(store, second, epoch=1)
-    monitor.count_batch(store, second, epoch=1)
+    monitor.count_batch(store, first)
+    monitor.count_batch(store, second)
+    monitor.count_batch(store, second)
     got = sorted((r.operation, r.window_start.hour, r.changes) for r in monitor.change_counts(store).collect())
     assert got == [("c", 1, 1), ("u", 1, 1), ("u", 2, 1)]
 

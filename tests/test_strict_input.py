@@ -16,6 +16,11 @@ VALUES = [
     ("{'op':'c'}", None, "malformed_json"),
     ('{"op":"c"} trailing', None, "malformed_json"),
     ('{"op":"c","x":NaN}', None, "malformed_json"),
+    ('{"op":"c"}]', None, "malformed_json"),
+    ('{"op":"c"}],[1', None, "malformed_json"),
+    ('{"op":"c"}] junk [', None, "malformed_json"),
+    ('{"op":"c"}}', None, "malformed_json"),
+    ('{"op":"c"},"more":{"op":"c"}', None, "malformed_json"),
     ("", None, "malformed_json"),
     ("5", None, "unsupported_operation"),
     ('{"payload":"text","op":"c"}', None, "unsupported_operation"),
