@@ -28,6 +28,7 @@ from changemart.llm.vectors import block_rows, by_size, matrix_of, scored, sprea
 #: many rows, those with the smallest id hashes.  Every row is indexed.
 SAMPLE_ROWS = 4096
 ROWS_PER_PARTITION = 8192
+ROWS_PER_BUCKET = 50
 PAIRS_AT_ONCE = 1 << 16
 
 _BLOCK = pa.schema([("bucket", pa.int64()), ("size", pa.int32()), ("ids", pa.binary()), ("data", pa.binary())])
@@ -162,10 +163,10 @@ def nearest(
     queries: DataFrame,
     rows: DataFrame,
     k: int = 10,
-    recall: float = 0.97,
-    tables: int = 2,
-    functions: int = 3,
-    ranges: int = 5,
+    recall: float = 0.93,
+    tables: int = 1,
+    functions: int | None = None,
+    ranges: int = 2,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -175,18 +176,20 @@ def nearest(
     ties go to the smaller id.  A query is not matched with rows of its own id.
     Null, zero and incomplete vectors take no part, nor do vectors of another length
     than most of the fitted sample.  A repeated row counts once.  ``functions`` and
-    ``ranges`` set how fine the buckets are: raise them for larger, well-separated
-    collections.
+    ``ranges`` set how fine the buckets are; by default their number grows with the
+    table, up to 4,096.  Further ``tables`` pay where near rows are much nearer than others.
     """
     present = "exists(vector, x -> x <> 0)"
-    whole = settled(usable(rows, id_column, vector_column).where(present))
+    whole = settled(usable(rows, id_column, vector_column).where(present).dropDuplicates(["id", "vector"]))
     asked = settled(usable(queries, id_column, vector_column).where(present))
     sample = whole.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).collect()
     sizes = [len(row.vector) for row in sample] or [1]
     size = max(set(sizes), key=lambda s: (sizes.count(s), s))
+    count = whole.count()
+    functions = functions or int(np.clip(np.log2(max(count, 1) / ROWS_PER_BUCKET), 2, 12))
     index = fit(np.array([row.vector for row in sample if len(row.vector) == size] or [[0.0]]), tables, functions, ranges, k)
     fits = F.size("vector") == size
-    stored = _stored(spread(whole.where(fits), whole.count(), ROWS_PER_PARTITION), index)
+    stored = _stored(spread(whole.where(fits), count, ROWS_PER_PARTITION), index)
     probes = _probes(spread(asked.where(fits), asked.count(), ROWS_PER_PARTITION), index, recall)
     pairs = probes.join(stored.select("bucket", F.col("ids").alias("row_ids"), F.col("data").alias("row_data")), "bucket")
     found = scored(pairs, lambda pair: _closest(pair, k), ("query_id", "vec_id", "score"), ("long", "long", "double"), lambda *found: _merged(*found, k))

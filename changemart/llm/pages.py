@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from changemart.llm.tasks import by_slices, lean_batches
 
 #: A block with more than this share of its characters in links is boilerplate.
 LINK_DENSITY = 0.5
+#: In a marked article, only so many linked blocks in a row are boilerplate.
+LINK_LIST = 3
 #: Blocks of this many characters and this share of stop words are content.
 LONG_BLOCK, STOP_DENSITY = 80, 0.2
 
@@ -42,19 +45,14 @@ BLOCK_TAGS = frozenset(
 #: Elements whose content is not text, read up to their end tag whatever it holds.
 RAW_TAGS = frozenset("script style title textarea noscript template iframe svg math object xmp noframes".split())
 DROPPED_TAGS = frozenset("nav footer aside form menu select button dialog head".split())
-#: Words of a class, id or role that mark an element as boilerplate.
+#: Words of a class, id or role that mark an element as boilerplate, in singular.
 DROPPED_NAMES = frozenset(
-    """ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notification pager
-    pagination popup promo promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar widget""".split()
-)
-#: Words that only tell which one or what part an element is: ``site-footer`` is a
-#: footer, while ``has-sidebar`` or ``ad-free`` tell something about the content.
-PLAIN_NAMES = frozenset(
-    """area article bar block bottom box container global inner item left links list main page post primary right secondary
-    section site slot top unit wrapper""".split()
+    """ad adsense advert advertisement alert banner breadcrumb comment complementary consent contentinfo cookie disqus footer gdpr
+    masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promotion related replies
+    reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Words beside them that turn a name into one about the content, as in ``has-sidebar`` or ``ad-free``.
+TELLING_NAMES = frozenset("free has no non not with without".split())
 _MAIN = ("article", "main")
 _NEVER_DROPPED = frozenset(("html", "body", "hr", *_MAIN))
 #: Elements that hold others and need an end tag.
@@ -78,6 +76,9 @@ _TAG = re.compile(
 )
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+#: What a tag or comment without an end hides up to the end of the page.
+_UNENDED = re.compile("<(?:!|/?[a-zA-Z]).*", re.S)
 
 
 @dataclass
@@ -91,7 +92,9 @@ class Tag:
 
 def _tags(page: str) -> list[Tag]:
     """Tags in page order; comments are tags without a name, raw elements one tag."""
-    found, match = [], _TAG.search(page)
+    # Past the last bracket no tag can end, and each search would read to the end of the page.
+    last_end = max(page.rfind(">") + 1, 0)
+    found, match = [], _TAG.search(page, 0, last_end)
     while match:
         name, end = (match[2] or match[5] or "").lower(), match.end()
         closes = bool(match[1] or match[4])
@@ -100,7 +103,7 @@ def _tags(page: str) -> list[Tag]:
             last = re.compile(f"</{name}[^>]*>", re.I).search(page, end)
             end = last.end() if last else end
         found.append(Tag(match.start(), end, name, closes, attributes))
-        match = _TAG.search(page, end)
+        match = _TAG.search(page, end, last_end)
     return found
 
 
@@ -109,10 +112,13 @@ def _is_boilerplate(tag: Tag, in_main: bool) -> bool:
         return True
     if tag.name not in BLOCK_TAGS or tag.name in _NEVER_DROPPED or not tag.attributes:
         return False
-    marks = " ".join(a or b or c for a, b, c in _MARKS.findall(tag.attributes)).lower()
+    marks = " ".join(a or b or c for a, b, c in _MARKS.findall(tag.attributes))
     dropped = DROPPED_NAMES if in_main else DROPPED_NAMES | {"header"}
-    names = (set(re.findall("[a-z]+", token)) for token in marks.split())
-    return any(not words.isdisjoint(dropped) and words <= dropped | PLAIN_NAMES for words in names)
+    for name in marks.split():
+        words = {word.lower() for word in _NAME_PART.findall(name)}
+        if words.isdisjoint(TELLING_NAMES) and any(word in dropped or word.removesuffix("s") in dropped for word in words):
+            return True
+    return False
 
 
 def _end_of(tags: list[Tag], at: int) -> int:
@@ -209,7 +215,7 @@ def blocks(page: str) -> list[Block]:
         elif tag.name == "a":
             links = 0 if tag.closes else 1
         k += 1
-    parts.append(page[at:])
+    parts.append(_UNENDED.sub("", page[at:]))
     close()
     return found
 
@@ -224,12 +230,23 @@ def _first_label(block: Block) -> bool | None:
     return True if words and sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words) else None
 
 
+def _without_lone_links(labels: list[bool | None]) -> list[bool | None]:
+    """Labels of an article's blocks where fewer than ``LINK_LIST`` linked ones in a row are undecided."""
+    result = []
+    for label, group in groupby(labels):
+        size = len(list(group))
+        result += [None if label is False and size < LINK_LIST else label] * size
+    return result
+
+
 def main_text(page: str) -> str:
     """The page's content blocks in order, joined by line breaks; empty if there are none."""
     found = blocks(page)
     marked = [block for block in found if block.in_main]
     found = marked or found
     labels = [_first_label(block) for block in found]
+    if marked:
+        labels = _without_lone_links(labels)
     decided = [k for k, label in enumerate(labels) if label is not None and (label or not marked)]
     kept, near = [], 0
     for k, block in enumerate(found):

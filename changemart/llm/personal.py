@@ -30,6 +30,7 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_NATIONAL = re.compile(r"[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}")
 _HIDDEN_AT = re.compile(r"[A-Za-z0-9._%+-]+ ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]+")
 #: Characters tagged at once.
 CHARS_AT_ONCE = 1 << 20
@@ -88,7 +89,8 @@ def _plausible(text: str, kind: str) -> bool:
     if kind == "ip":
         return bool(_IP.fullmatch(text)) and _is_ip(text)
     if kind == "phone":
-        return 9 <= len(_digits(text)) <= 15 and text[0] in "+(" and text.count("(") == text.count(")")
+        marked = text[0] in "+(" and text.count("(") == text.count(")")
+        return 9 <= len(_digits(text)) <= 15 and (marked or bool(_NATIONAL.fullmatch(text)))
     return bool(_DOMAIN.search(text.partition("@")[2])) or bool(_HIDDEN_AT.match(text))
 
 
@@ -157,7 +159,7 @@ def labelled_windows(count: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]
             gap = pick(("", "", " ", "-"))
             return gap.join(number(4) for _ in range(4)), kind
         a, b, c = number(3), number(3), number(4)
-        return pick((f"+1 ({a}) {b}-{c}", f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"+{number(2)} {a} {b} {c}", f"+1-{a}-{b}-{c}", f"+{number(2)}{a}{b}{c}")), kind
+        return pick((f"+1 ({a}) {b}-{c}", f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"+{number(2)} {a} {b} {c}", f"+1-{a}-{b}-{c}", f"+{number(2)}{a}{b}{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}")), kind
 
     size = TRAINING_CHARS
     codes, gold = np.empty((count, size), np.uint8), np.zeros((count, size), np.int8)

@@ -172,10 +172,13 @@ def near_duplicates(
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` without near copies: of each group the document with the smallest id stays.
+    """``docs`` without near copies: of each group the row that is stored first stays.
 
-    Rows without an id cannot be told apart and all stay.
+    Rows are told apart by their place, so repeated rows and rows without an id are copies
+    like any other.  ``docs`` must be a stored table, which gives its rows in the same
+    order each time.
     """
-    grouped = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle, max_distance)
-    copies = grouped.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    grouped = near_duplicates(placed, shingle, max_distance, id_column="_place")
+    copies = grouped.where("_place <> component_id").select("_place")
+    return placed.join(copies, "_place", "left_anti").select(*docs.columns)

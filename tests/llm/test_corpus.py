@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -88,6 +89,46 @@ def test_personal_data_patterns_and_tagger(spark):
     assert masked.text.startswith("ask <email> or <ip>,") and masked.n_chars == len(masked.text)
 
 
+def test_pattern_spans_equal_a_plain_search():
+    # Invented numbers; digits passing the checks are made often enough by chance.
+    patterns = {"ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def fits(kind, text):
+        digits = [int(c) for c in text if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in text.split("."))
+        if kind == "phone":
+            return 9 <= len(digits) <= 15
+        doubled = [d if k % 2 == 0 else d * 2 - 9 * (d > 4) for k, d in enumerate(reversed(digits))]
+        return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+    rng, seen = random.Random(9), set()
+    for _ in range(6000):
+        text = "".join(rng.choices("0123456789 -.+()a", [3] * 10 + [1, 1, 2, 1, 0.3, 0.3, 0.5], k=40))
+        expected = [(*m.span(), kind) for kind, pattern in patterns.items() for m in re.finditer(pattern, text) if fits(kind, m[0])]
+        assert sorted(personal.pattern_spans(text)) == sorted(expected)
+        seen |= {kind for *_, kind in expected}
+    assert seen == set(patterns)
+
+
+def test_national_numbers_are_masked(spark):
+    # Invented numbers.
+    masked = personal.mask_personal_data(documents(spark, ["please call 555-123-4567 for it, order 2024-01-05"])).first()
+    assert masked.text == "please call <phone> for it, order 2024-01-05"
+
+
+def test_exact_copies_leave_one_row(spark):
+    rows = [(7, "the very same text here"), (7, "the very same text here"), (7, "the very same text here"), (None, "the very same text here"), (None, "the very same text here"), (1, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in simhash.keep_one_of_each_group(docs).collect()) == ["other words", "the very same text here"]
+
+
+def test_copies_of_a_near_row_take_one_place(spark):
+    rows = [(0, [0.0, 1.0])] + [(1, [0.1, 1.0])] * 12 + [(k, [float(k), 1.0]) for k in range(2, 12)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert [r.vec_id for r in neighbours.nearest(table.where("vec_id = 0"), table, k=5, recall=1.0).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
 def test_email_search_equals_its_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(3)
@@ -165,6 +206,28 @@ def test_page_text_keeps_what_only_looks_like_boilerplate():
     assert pages.main_text(f"<article><p>{story}</p><div id=comments><article>First!</article></div></article>") == story
 
 
+@pytest.mark.parametrize("name", """related-posts related-articles user-comments reader-comments comment-thread comment-form cookie-policy share-buttons
+    promo-text sidebar-widgets advert-label site-notice-text relatedPosts""".split())
+def test_page_text_leaves_out_named_boilerplate(name):
+    story = "It was the best of times, it was the worst of times, and so on for a while in the book."
+    other = "You can read all about it here, and it is what we said that it would be for you and for us."
+    assert pages.main_text(f"<article><p>{story}</p><div class='{name}'><p>{other}</p></div></article>") == story
+    assert pages.main_text(f"<body><div class='{name}'>{other}</div><div class='ad-free no-comments'>{story}</div>") == story
+
+
+def test_article_keeps_its_linked_paragraphs():
+    story = "It was the best of times, it was the worst of times, and so on for a while in the book."
+    links = "".join(f"<li><a href=/{k}>Another story, number {k}</a></li>" for k in range(4))
+    page = f"<article><p>{story}</p><p><a href=/x>The whole book</a></p><p>{story}</p><ul>{links}</ul></article>"
+    assert pages.main_text(page) == f"{story}\nThe whole book\n{story}"
+
+
+def test_tags_without_an_end_take_no_time():
+    start = time.process_time()
+    assert pages.main_text("<p>text" + "<a " * 350_000) == "text"
+    assert time.process_time() - start < 1
+
+
 def test_rare_language_has_a_model(spark):
     rows = [(k, "en", "it was the best of times") for k in range(20_000)] + [(20_000, "de", "x " * 2000 + "es war die beste der zeiten " * 99)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
