@@ -110,17 +110,30 @@ def net_revenue(sales: DataFrame) -> DataFrame:
     return sales.agg(_net_sum().alias("net_revenue"))
 
 
+def order_bitmaps(sales: DataFrame, *by: str) -> DataFrame:
+    """The orders of each group as exact bitmaps, which tasks build before the shuffle.
+
+    One row per group and block of order ids, ``_orders`` with a bit for each id.  Bitmaps of
+    several groups are merged by ``bitmap_or_agg``.
+    """
+    order = F.col("order_id")
+    return sales.groupBy(*by, F.bitmap_bucket_number(order).alias("_block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(order)).alias("_orders"), _net_sum().alias("_net"))
+
+
+def _orders_in(bitmaps: Column) -> Column:
+    return F.coalesce(F.sum(F.bitmap_count(bitmaps)), F.lit(0)).cast("bigint")
+
+
 def distinct_orders(sales: DataFrame) -> DataFrame:
     """Number of different orders with a kept line."""
-    return sales.agg(F.count_distinct("order_id").cast("bigint").alias("orders"))
+    return order_bitmaps(sales).agg(_orders_in(F.col("_orders")).alias("orders"))
 
 
 def average_order_value(sales: DataFrame) -> DataFrame:
     """Net revenue divided by distinct orders, as a double; NULL when empty."""
-    return sales.agg(
-        F.try_divide(F.sum("net").cast("double"), F.count_distinct("order_id").cast("double"))
-        .alias("average_order_value")
-    )
+    return order_bitmaps(sales).agg(
+        F.try_divide(F.sum("_net").cast("double"), _orders_in(F.col("_orders")).cast("double")).alias("average_order_value"))
 
 
 def units_sold(sales: DataFrame) -> DataFrame:
@@ -140,7 +153,7 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
 
 def monthly_order_volume(sales: DataFrame) -> DataFrame:
     """Distinct orders per order month."""
-    return sales.groupBy("order_month").agg(F.count_distinct("order_id").cast("bigint").alias("orders"))
+    return order_bitmaps(sales, "order_month").groupBy("order_month").agg(_orders_in(F.col("_orders")).alias("orders"))
 
 
 def _ranked(grouped: DataFrame, order: list[Column], k: int, columns: list[str]) -> DataFrame:

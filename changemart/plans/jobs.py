@@ -26,7 +26,7 @@ from changemart.sources import sinks
 from changemart.sources.store import Commit, Store, union_all
 from changemart.specs import (
     DEFAULT_BATCH_SIZE, DEFAULT_PIPELINE, DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, FACT_ORDERS,
-    VERSIONED_TABLES, WAREHOUSE_TABLES,
+    TERRITORY_TABLES, VERSIONED_TABLES, WAREHOUSE_TABLES,
 )
 
 log = logging.getLogger(__name__)
@@ -354,7 +354,7 @@ def refresh(store: Store, snapshots: Mapping[str, DataFrame] | None = None,
     run_at = run_at or utc_now()
     if snapshots is None:
         snapshots = {name: store.seed(name) for name in WAREHOUSE_TABLES}
-    unknown = set(snapshots) - set(WAREHOUSE_TABLES)
+    unknown = set(snapshots) - {*WAREHOUSE_TABLES, *TERRITORY_TABLES}
     if unknown:
         raise ValueError(f"not warehouse tables: {sorted(unknown)}")
     batch_id = store.next_batch_id()
@@ -384,6 +384,18 @@ def refresh(store: Store, snapshots: Mapping[str, DataFrame] | None = None,
         report, "table_name string, source_rows bigint, written_rows bigint, matches boolean")
 
 
+def refresh_territory_tables(store: Store, snapshots: Mapping[str, DataFrame] | None = None, run_at: datetime | None = None) -> DataFrame:
+    """Replace the sales territories and who covers them; returns their checks.
+
+    ``snapshots`` gives both tables, by default those of the seed warehouse.  Every row counts
+    as live from ``run_at`` on.  The refresh fails if a stored count differs from its
+    snapshot's; other violations are only reported (``quality.enforce`` raises on them).
+    """
+    snapshots = snapshots or {name: store.seed(name) for name in TERRITORY_TABLES}
+    refresh(store, {name: rows.drop("updated_at", "is_deleted") for name, rows in snapshots.items()}, run_at=run_at)
+    return quality.validate_territories(*map(store.table, TERRITORY_TABLES), store.table("dim_employees"))
+
+
 def compact(store: Store) -> dict[str, str]:
     """Rewrite each versioned table to its newest version per key, tombstones kept.
 
@@ -492,6 +504,16 @@ def full_warehouse_refresh(spark: SparkSession, tables_dir: str, run_at: datetim
     return refresh(open_store(spark, tables_dir, work_dir, "refresh"), run_at=run_at, validate=validate)
 
 
+def refresh_territories(spark: SparkSession, tables_dir: str, run_at: datetime | None = None,
+                        work_dir: str | None = None, enforce: bool = False) -> DataFrame:
+    """Refresh the sales territories from the seed warehouse and report on the stored rows.
+
+    With ``enforce`` the run fails after the refresh when a check is violated.
+    """
+    report = refresh_territory_tables(open_store(spark, tables_dir, work_dir, "territories"), run_at=run_at)
+    return quality.enforce(report) if enforce else report
+
+
 def compact_warehouse(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Compact every versioned table; returns the compacted order facts as written."""
     store = open_store(spark, tables_dir, work_dir, "compact")

@@ -209,6 +209,9 @@ WAREHOUSE_TABLES: tuple[str, ...] = (
     "dim_employees", "dim_shippers", "dim_date", "fact_orders",
 )
 
+# Sales territories and who covers them, refreshed on their own.
+TERRITORY_TABLES: tuple[str, ...] = ("dim_territories", "fact_employee_territories")
+
 DEFAULT_PIPELINE = "warehouse_incremental"
 DEFAULT_BATCH_SIZE = 1000
 
@@ -260,6 +263,11 @@ TABLE_SCHEMAS: dict[str, str] = {
         "date_key int, full_date date, calendar_year int, calendar_season int, season_name string, "
         "month_number int, month_name string, day_number int, day_of_week int, day_of_week_name string"
     ),
+    "dim_territories": (
+        "territory_key bigint, territory_alternate_key string, region_description string, "
+        "territory_description string, start_date timestamp, end_date timestamp, updated_at timestamp, is_deleted tinyint"
+    ),
+    "fact_employee_territories": "employee_key bigint, territory_key bigint, updated_at timestamp, is_deleted tinyint",
     "fact_orders": (
         "order_id bigint, product_key bigint, geography_key bigint, customer_key bigint, employee_key bigint, "
         "shipper_key bigint, order_date_key int, required_date_key int, shipped_date_key int, "

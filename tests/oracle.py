@@ -14,6 +14,7 @@ import duckdb
 TABLES = (
     "cdc_messages", "change_log", "load_watermarks", "dim_geography", "dim_customer",
     "dim_products", "dim_suppliers", "dim_employees", "dim_shippers", "dim_date", "fact_orders",
+    "dim_territories", "fact_employee_territories",
 )
 
 
