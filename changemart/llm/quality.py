@@ -11,7 +11,7 @@ likely as good text, so repetition is limited on its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import log2
 
@@ -37,6 +37,8 @@ BROADCAST_IDS = 8_000_000
 #: Documents up to this number have their sums sent to the tasks; beyond it they are
 #: joined by shuffle.
 BROADCAST_SUMS = 2_000_000
+#: Even where no count is rare, so much is taken from each for what was not seen.
+LEAST_DISCOUNT = 0.1
 #: Gains are whole numbers of this part of a bit: their sums do not depend on the order
 #: of rows, and they take less room in a shuffle.
 BIT_PARTS = 1024
@@ -213,9 +215,18 @@ def word_counts(docs: DataFrame, speller: np.ndarray, unseen: float = 0.0) -> Da
     return docs.select("place", "text").mapInArrow(count, kinds)
 
 
-def _discount(ones: int, twos: int) -> float:
-    # One more than counted, so that small corpora have a defined discount.
-    return (ones + 1) / (ones + 1 + 2 * (twos + 1))
+def _discount(ones: int, twos: int, threes: int, fours: int) -> Callable[[str], str]:
+    """The share taken from a count, as SQL: one for counts of 1, of 2, and of 3 or more."""
+    # One more than counted, so that small corpora have defined discounts.
+    seen = [n + 1 for n in (ones, twos, threes, fours)]
+    base = seen[0] / (seen[0] + 2 * seen[1])
+    one, two, more = (max(LEAST_DISCOUNT, k - (k + 1) * base * seen[k] / seen[k - 1]) for k in (1, 2, 3))
+    # A count with one text's part left out need not be whole.
+    return lambda n: f"CASE WHEN {n} < 1.5 THEN {one}D WHEN {n} < 2.5 THEN {two}D ELSE {more}D END"
+
+
+def _rarest(count: str) -> list[Column]:
+    return [F.count_if(F.col(count) == k) for k in (1, 2, 3, 4)]
 
 
 def train(docs: DataFrame, speller: np.ndarray) -> tuple[DataFrame, float]:
@@ -228,32 +239,27 @@ def train(docs: DataFrame, speller: np.ndarray) -> tuple[DataFrame, float]:
     counts = word_counts(docs, speller).groupBy("first", "second")
     counts = settled(counts.agg(F.sum("times").alias("n"), F.count("*").alias("texts"), F.max("spelled").alias("spelled")))
     pairs = counts.where("first IS NOT NULL").drop("spelled")
-    size, ones, twos = pairs.agg(F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    off = _discount(ones, twos)
+    size, *rarest = pairs.agg(F.count("*"), *_rarest("n")).first()
+    off = _discount(*rarest)
     ends = pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("ways"))
-    starts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+    starts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.sum(F.expr(off("n"))).alias("free"))
     words = counts.where("first IS NULL").select(F.col("second").alias("word"), "texts", "spelled")
     words = settled(words.join(ends, "word").join(starts, "word"))
-    different, ones, twos = words.agg(F.count("*"), F.count_if(F.col("ways") == 1), F.count_if(F.col("ways") == 2)).first()
-    less = _discount(ones, twos)
-    unseen = -log2(less * different / size) if size else 0.0
-    # Bits of a word by itself, and of leaving the words seen after it.
+    less = _discount(*words.agg(*_rarest("ways")).first())
+    free = words.agg(F.sum(F.expr(less("ways")))).first()[0]
+    unseen = -log2(free / size) if size else 0.0
+    # Bits of a word by itself, also with one text's part left out, and of leaving the words seen after it.
+    own = lambda ways: f"-log2(greatest({ways} - {less(ways)}, 0D) / {max(size, 1)} + pow(2D, -spelled - {unseen}D))"
     words = words.withColumns(
-        {
-            "own": F.expr(f"-log2((ways - {less}D) / {max(size, 1)} + pow(2D, -spelled - {unseen}D))"),
-            "less_own": F.expr(f"-log2(greatest(ways - ways / texts - {less}D, 0D) / {max(size, 1)} + pow(2D, -spelled - {unseen}D))"),
-            "leave": F.expr(f"-log2({off}D * followers / total)"),
-        }
+        {"own": F.expr(own("ways")), "less_own": F.expr(own("(ways - ways / texts)")), "leave": F.expr("-log2(free / total)")}
     )
     pairs = pairs.join(words.select(F.col("word").alias("first"), "total", "leave"), "first").join(
         words.select(F.col("word").alias("second"), "own", "less_own"), "second"
     )
+    gain = lambda n, own: f"-log2(greatest({n} - {off(n)}, 0D) / total + pow(2D, -leave - {own})) - leave - {own}"
     gains = pairs.select(
-        F.xxhash64("first", "second").alias("key"),
-        F.expr(f"-log2((n - {off}D) / total + pow(2D, -leave - own)) - leave - own").alias("gain"),
-        F.expr(
-            f"if(texts = 1, 0D, -log2(greatest(n - n / texts - {off}D, 0D) / total + pow(2D, -leave - less_own)) - leave - less_own)"
-        ).alias("others"),
+        F.xxhash64("first", "second").alias("key"), F.expr(gain("n", "own")).alias("gain"),
+        F.expr(f"if(texts = 1, 0D, {gain('(n - n / texts)', 'less_own')})").alias("others"),
     )
     gains = words.select(
         F.xxhash64(F.lit(None).cast("long"), "word").alias("key"),
