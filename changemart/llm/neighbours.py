@@ -28,7 +28,7 @@ from changemart.llm.vectors import block_rows, by_size, matrix_of, scored, sprea
 #: many rows, those with the smallest id hashes.  Every row is indexed.
 SAMPLE_ROWS = 4096
 ROWS_PER_PARTITION = 8192
-ROWS_PER_BUCKET = 50
+ROWS_PER_BUCKET = 800
 PAIRS_AT_ONCE = 1 << 16
 
 _BLOCK = pa.schema([("bucket", pa.int64()), ("size", pa.int32()), ("ids", pa.binary()), ("data", pa.binary())])
