@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changemart.functions.money import NET_TYPE, net_value, rounded_discount
-from changemart.operators.state import active_rows, latest_versions
+from changemart.operators.state import active_rows, latest_versions, top_one
 from changemart.specs import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, DIM_SHIPPERS, FACT_ORDERS
 
 DEFAULT_TOP_K = 10
@@ -271,3 +271,21 @@ def delivery_performance(facts: DataFrame, shippers: DataFrame) -> DataFrame:
     return months.join(names, "shipper_key", "left").select(
         "shipper_key", "order_month", "shipper_name", "orders", "shipped_orders", "late_orders",
         "mean_days_to_ship", "freight")
+
+
+def region_sales(lines: DataFrame, assignments: DataFrame, territories: DataFrame) -> DataFrame:
+    """Employees, orders, units and net value per sales region.
+
+    ``lines`` are live order lines.  A line counts once, and in full, in each region that
+    its employee covers by live ``assignments``, so regions may add up to more than the
+    total.  Lines of employees without a region form the region NULL.
+    """
+    names = top_one(territories, ["territory_key"], ["updated_at DESC NULLS LAST", "region_description ASC NULLS LAST"])
+    covered = top_one(assignments, ["employee_key", "territory_key"], ["updated_at DESC NULLS LAST", "is_deleted DESC"]).where("is_deleted = 0")
+    regions = covered.join(names, "territory_key").where("region_description IS NOT NULL").select(
+        "employee_key", F.col("region_description").alias("region")).distinct()
+    net = net_value(F.col("unit_price"), F.col("quantity"), F.col("discount")).alias("net")
+    sold = lines.select("order_id", "employee_key", "quantity", net).join(regions, "employee_key", "left")
+    return sold.groupBy("region").agg(
+        F.count_distinct("employee_key").alias("employees"), F.count_distinct("order_id").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("units"), _net_sum().alias("net_revenue"))

@@ -83,6 +83,13 @@ def delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.delivery_performance(t("fact_orders"), t("dim_shippers"))
 
 
+def region_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and units per sales region, through the territories that employees cover."""
+    t = Tables(spark, tables_dir)
+    return analytics.region_sales(
+        active_rows(t("fact_orders"), FACT_ORDERS), t("fact_employee_territories"), t("dim_territories"))
+
+
 def reconcile_warehouse_with_source(spark: SparkSession, tables_dir: str,
                                     pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
     """Order lines on which the warehouse and the source state it last loaded disagree."""

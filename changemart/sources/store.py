@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from changemart.sources.sinks import counting, write_monthly
 from changemart.sources.tables import read_table
-from changemart.specs import TABLE_SCHEMAS
+from changemart.specs import DELIVERED_TABLES, TABLE_SCHEMAS
 
 #: Rows that one folder of a table laid out by key holds on average, and the most folders.
 ROWS_PER_BUCKET, MOST_BUCKETS = 100_000, 1 << 16
@@ -178,6 +178,8 @@ class Store:
         return rows.unionByName(self._files(name).schema(rows.schema).parquet(*parts)) if parts else rows
 
     def _seed_or_none(self, name: str) -> DataFrame | None:
+        if name not in DELIVERED_TABLES:
+            return None
         try:
             return self.seed(name)
         except AnalysisException as error:

@@ -276,7 +276,9 @@ TABLE_SCHEMAS: dict[str, str] = {
         "is_deleted tinyint"
     ),
 }
-# Tables that jobs derive from these.
+# Tables that a folder of delivered tables may hold; all others are made by jobs.
+DELIVERED_TABLES: frozenset[str] = frozenset(TABLE_SCHEMAS)
+
 TABLE_SCHEMAS |= {
     "state_snapshot": TABLE_SCHEMAS["change_log"],
     "live_facts": f"{TABLE_SCHEMAS['fact_orders']}, _batch bigint",

@@ -9,6 +9,7 @@ REPORTS = [
     "latest_customer_versions", "active_customers", "active_open_products", "active_order_facts",
     "warehouse_row_health", "validate_initial_load", "validate_incremental_warehouse",
     "facts_on_deleted_members", "moved_fact_months", "delivery_performance", "reconcile_warehouse_with_source",
+    "region_sales",
 ]
 
 
