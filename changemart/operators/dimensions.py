@@ -88,14 +88,16 @@ class KeyCollision(RuntimeError):
 
 
 def key_collisions(added: DataFrame, stored: DataFrame, key: str, natural: Column) -> DataFrame:
-    """``key``, ``one``, ``other``: generated keys of new rows that already stand for another member.
+    """``key``, ``one``, ``other``: generated keys given to a member now that stand for another one.
 
     Only stored rows with the new rows' keys are looked at.
     """
-    made = added.where(F.col(key) >= GENERATED_KEY_BASE)
-    same = stored.join(made.select(key).distinct(), key, "left_semi")
-    members = [rows.select(F.col(key).alias("key"), natural.cast("string").alias("member")) for rows in (made, same)]
-    return members[0].union(members[1]).groupBy("key").agg(F.min("member").alias("one"), F.max("member").alias("other")).where("one <> other")
+    member = [F.col(key).alias("key"), natural.cast("string").alias("member")]
+    made = added.where(F.col(key) >= GENERATED_KEY_BASE).select(*member).distinct()
+    known = stored.select(*member).join(made.select("key").distinct(), "key", "left_semi").distinct()
+    given = made.join(known, ["key", "member"], "left_anti")
+    both = given.union(known.join(given.select("key").distinct(), "key", "left_semi"))
+    return both.groupBy("key").agg(F.min("member").alias("one"), F.max("member").alias("other")).where("one <> other")
 
 
 # --------------------------------------------------------------- geography
