@@ -128,7 +128,10 @@ def token_digests(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text_column: str = "text") -> DataFrame:
-    """``docs`` with the text replaced by its ``token_ids`` (array of int; null for a null text)."""
+    """``docs`` with the text replaced by its ``token_ids`` (array of int; null for a null text).
+
+    A column that has this name already is replaced; repeated rows are encoded alike.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")

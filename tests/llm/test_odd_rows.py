@@ -2,11 +2,12 @@
 
 import pytest
 
-from changemart.llm import language, mixing, neighbours, pages, personal, quality, simhash, tokens, topk, urls
+from changemart.llm import alignment, language, mixing, neighbours, pages, personal, quality, repeats, simhash, tokens, topk, urls
 
 # Extra columns named like those the operators add or use on the way.
 CLASHING = ("name", "key", "size", "span", "count", "doc", "copy", "surprise", "typical", "most", "kept", "ids", "fingerprint",
-            "component_id", "host", "path", "rule", "verdict", "declared", "language", "rank", "score", "low", "id", "features")
+            "component_id", "host", "path", "rule", "verdict", "declared", "language", "rank", "score", "low", "id", "features",
+            "runs", "place", "part", "fragment", "groups", "pairs", "links", "times", "first", "second", "n")
 EXTRA = ", ".join(f"{name} string" for name in CLASHING)
 DOCS = f"doc_id long, text string, lang string, source string, {EXTRA}"
 PAGES = f"page_id long, url string, html string, {EXTRA}"
@@ -34,6 +35,8 @@ DOC_OPERATORS = {
     "mixture": lambda docs, labels: mixing.mixture(docs, weight(docs)),
     "quality": lambda docs, labels: quality.judge(docs, labels),
     "personal": lambda docs, labels: personal.personal_data(docs),
+    "runs": lambda docs, labels: repeats.collapse_runs(docs),
+    "alignment": lambda docs, labels: alignment.with_link_counts(alignment.align(docs, alignment.read_vocabularies())),
 }
 DOC_STAGES = {
     "quality": lambda docs, labels: quality.keep_well_formed(docs, labels),
