@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changemart.operators import changelog, envelope, history, incremental, state
+from changemart.operators import changelog, envelope, history, incremental, products, state
 from changemart.sources.tables import Tables
 from changemart.specs import DEFAULT_PIPELINE
 
@@ -103,6 +103,16 @@ def product_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.product_version_history(Tables(spark, tables_dir)("change_log"))
 
 
+def list_price_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price of each newly entered order line beside the list price at that moment."""
+    return products.list_price_audit(Tables(spark, tables_dir)("change_log"))
+
+
+def daily_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock levels of each product at the end of every day, and the lowest stock of the day."""
+    return products.daily_stock_levels(Tables(spark, tables_dir)("change_log"))
+
+
 def source_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of each source table's row images, to detect a changed source schema."""
     return history.source_field_report(Tables(spark, tables_dir)("change_log"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changemart.operators import analytics
+from changemart.operators import analytics, customers
 from changemart.plans.jobs import live_facts
 from changemart.session import prepare
 from changemart.sources.store import Store
@@ -104,3 +104,13 @@ def approx_customer_product_kpis(spark, tables_dir, year=None, country=None, cat
 def dashboard_kpis(spark, tables_dir, year=None, country=None, category=None, work_dir=None) -> DataFrame:
     """All stat panels in one pass."""
     return analytics.dashboard_kpis(sales_lines(spark, tables_dir, year, country, category, work_dir))
+
+
+def customer_retention(spark, tables_dir, year=None, country=None, category=None, work_dir=None) -> DataFrame:
+    """How many customers of each first month buy again in later months, and for how much."""
+    return customers.retention(sales_lines(spark, tables_dir, year, country, category, work_dir))
+
+
+def products_bought_together(spark, tables_dir, year=None, country=None, category=None, work_dir=None) -> DataFrame:
+    """Pairs of products in the same orders, against what chance would give."""
+    return customers.bought_together(sales_lines(spark, tables_dir, year, country, category, work_dir))

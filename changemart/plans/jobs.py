@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 #: Table of the events that current state rests on, and the pipeline that keeps it.
 STATE_SNAPSHOT = "state_snapshot"
 
+#: The pipeline whose watermark tells what the serving store has received.
+EXPORT_PIPELINE = "warehouse_export"
+
 #: Tables of the live order lines and of the orders whose lines a later batch has written anew.
 LIVE_FACTS, LIVE_ORDERS = "live_facts", "live_orders"
 
@@ -457,6 +460,30 @@ def compact_history(store: Store) -> str:
     return version
 
 
+def export_changes(store: Store, out_dir: str, pipeline: str = EXPORT_PIPELINE, loader: str = DEFAULT_PIPELINE) -> DataFrame:
+    """Deliver the order lines that the loader has changed since the last delivery.
+
+    ``out_dir`` gets one JSON object per line of a touched order: ``change`` is ``upsert``, with
+    the whole row as JSON text in ``line``, or ``delete``.  A receiver that applies them
+    holds what a full export would give.  The export's watermark moves to the loader's after
+    the files are complete, so a failed delivery is made again, into another folder, from
+    the same events.  Returns the delivered rows, read back.
+    """
+    marks = store.watermarks()
+    low, high = (incremental.watermark_value(marks, name) for name in (pipeline, loader))
+    events = store.table("change_log").where((F.col("event_id") > F.lit(low)) & (F.col("event_id") <= F.lit(high)))
+    facts = store.table(FACT_ORDERS.name).join(kept(incremental.affected_orders(events)), "order_id", "left_semi")
+    latest = latest_versions(facts, FACT_ORDERS)
+    live = F.col("is_deleted") == 0
+    changes = latest.select(
+        F.col("order_id").cast("bigint").alias("order_id"), F.col("product_key").cast("bigint").alias("product_key"),
+        F.when(live, "upsert").otherwise("delete").alias("change"), F.when(live, sinks.json_line(latest)).alias("line"))
+    changes.write.mode("errorifexists").json(out_dir)
+    if high > low:
+        store.commit(Commit(store.next_batch_id(), pipeline_name=pipeline, previous_event_id=low, last_event_id=high))
+    return store.spark.read.schema(changes.schema).json(out_dir)
+
+
 # ---------------------------------------------------------- (spark, dir) API
 def bootstrap_watermark(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE,
                         work_dir: str | None = None) -> DataFrame:
@@ -568,3 +595,10 @@ def export_active_facts_json(spark: SparkSession, tables_dir: str, out_dir: str
     live = active_rows(store.table("fact_orders"), FACT_ORDERS)
     sinks.write_json_lines(live, target)
     return sinks.read_json_lines(spark, target)
+
+
+def export_warehouse_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             work_dir: str | None = None) -> DataFrame:
+    """Deliver the order lines changed since the last delivery, deletions included."""
+    store = open_store(spark, tables_dir, work_dir, "export-changes")
+    return export_changes(store, out_dir or f"{store.work_dir}/deliveries/{store.new_version(store.next_batch_id())}")

@@ -8,7 +8,7 @@ PANELS = [
     "sales_lines", "net_revenue", "distinct_orders", "average_order_value", "units_sold",
     "average_discount", "monthly_revenue", "monthly_order_volume", "top_markets",
     "category_mix", "top_products", "top_customers", "recent_orders",
-    "customer_product_kpis", "dashboard_kpis",
+    "customer_product_kpis", "dashboard_kpis", "customer_retention", "products_bought_together",
 ]
 
 
@@ -17,7 +17,7 @@ def test_panel_matches_reference_sql(spark, small_dir, name):
     assert_same(getattr(dashboard, name)(spark, small_dir), small_dir, load(name))
 
 
-@pytest.mark.parametrize("name", ["sales_lines", "top_markets", "recent_orders", "dashboard_kpis"])
+@pytest.mark.parametrize("name", ["sales_lines", "top_markets", "recent_orders", "dashboard_kpis", "customer_retention", "products_bought_together"])
 def test_panel_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(dashboard, name)(spark, odd_dir), odd_dir, load(name))
 
