@@ -256,7 +256,7 @@ def _check_keys(store: Store, staged: dict[str, str]) -> None:
 
 
 # ------------------------------------------------------------- live order lines
-def _live_base(store: Store, live: DataFrame, batch_id: int) -> dict[str, str]:
+def live_base(store: Store, live: DataFrame, batch_id: int) -> dict[str, str]:
     """Stage the live order lines anew; the replaced tables by name."""
     rows = live.withColumn("_batch", F.lit(0).cast("bigint"))
     none = rows.select("order_id", "_batch").where(F.lit(False))
@@ -410,7 +410,7 @@ def compact(store: Store) -> dict[str, str]:
     for spec in VERSIONED_TABLES:
         current = store.table(spec.name)
         replaced[spec.name] = store.stage(spec.name, latest_versions(current, spec), batch_id, like=current)
-    live = _live_base(store, store.version(FACT_ORDERS.name, replaced[FACT_ORDERS.name]).where("is_deleted = 0"), batch_id)
+    live = live_base(store, store.version(FACT_ORDERS.name, replaced[FACT_ORDERS.name]).where("is_deleted = 0"), batch_id)
     store.commit(Commit(batch_id=batch_id, replaced=replaced | live))
     return replaced
 
