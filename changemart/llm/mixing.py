@@ -18,8 +18,8 @@ from changemart.llm.tasks import settled, small
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-#: Key ranges per source; each holds about this share of the source's documents.
-KEY_RANGES = 4096
+#: Key ranges per factor e between keys.
+KEY_RANGES = 1024
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -65,20 +65,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
 
 
 def sampling_key(quality_weight: Column) -> Column:
-    """A document's key in [0, 1), drawn from its id so that reruns agree.
-
-    It keeps the order of exponential keys divided by the weight; documents of
-    weight 1 spread evenly over it, heavier ones lie nearer to 0.
-    """
+    """A document's exponential key divided by its weight, drawn from its id so that reruns agree."""
     even = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return 1 - F.pow(even, 1 / quality_weight)
+    return -F.ln(even) / quality_weight
 
 
 def keyed(docs: DataFrame, quality_weight: Column) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, sampling ``key`` and key range of every document."""
+    """``doc_id``, ``source``, ``size``, sampling ``key`` and key range of every document.
+
+    Ranges are cut on the logarithm of the key, which a weight only shifts: whatever the
+    weights, none holds more than about one document in 2,800 of a source.
+    """
     return docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"), sampling_key(quality_weight).alias("key")
-    ).withColumn("span", F.floor(F.col("key") * KEY_RANGES).cast("int"))
+    ).withColumn("span", F.floor(F.ln("key") * KEY_RANGES).cast("int"))
 
 
 def sampling_plan(rows: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def sampling_plan(rows: DataFrame) -> DataFrame:
     ``rows`` comes from ``keyed``.  The document at the edge is taken when more than
     half of it fits, so a source is off its target by at most half a document.
     """
-    spans = settled(rows.groupBy("source", "span").agg(F.sum("size").alias("words")))
+    spans = settled(rows.groupBy("source", "span").agg(F.sum("size").alias("words"), F.max("key").alias("top")))
     targets = source_targets(spans.groupBy("source").agg(F.sum("words").alias("source_size")))
     repeats = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = small(
@@ -95,18 +95,18 @@ def sampling_plan(rows: DataFrame) -> DataFrame:
     )
     earlier = W.partitionBy("source").orderBy("span").rowsBetween(W.unboundedPreceding, -1)
     edges = small(
-        spans.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+        spans.withColumns({"before": F.coalesce(F.sum("words").over(earlier), F.lit(0)), "below": F.max("top").over(earlier)})
         .join(plan.select(F.col("source").alias("name"), "rest"), F.col("source").eqNullSafe(F.col("name")))
         .where("before < rest AND before + words >= rest")
-        .select("name", F.col("span").alias("edge"), "before", "rest")
+        .select("name", F.col("span").alias("edge"), "before", "below", "rest")
     )
     within = W.partitionBy("source").orderBy("key", "doc_id")
     stops = (
         rows.join(edges, F.col("source").eqNullSafe(F.col("name")) & (F.col("span") == F.col("edge")))
         .withColumn("reached", F.col("before") + F.sum("size").over(within.rowsBetween(W.unboundedPreceding, 0)) - F.col("size") / 2)
         .groupBy("source")
-        .agg(F.max(F.when(F.col("reached") <= F.col("rest"), F.col("key"))).alias("last"), F.first("edge").alias("edge"))
-        .select(F.col("source").alias("name"), F.coalesce("last", F.col("edge") / KEY_RANGES - 1e-12).alias("stop"))
+        .agg(F.max(F.when(F.col("reached") <= F.col("rest"), F.col("key"))).alias("last"), F.first("below").alias("below"))
+        .select(F.col("source").alias("name"), F.coalesce("last", "below").alias("stop"))
     )
     return plan.join(stops, F.col("source").eqNullSafe(F.col("name")), "left").select(
         F.col("source").alias("name"), "source_size", "target", "repeats", F.coalesce("stop", F.lit(-1.0)).alias("stop")
