@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changemart.functions.images import with_parsed
 from changemart.llm.pages import main_text
 from changemart.llm.tasks import by_slices, lean_batches, settled, small
 
@@ -84,6 +85,16 @@ def _read(pages: DataFrame, languages: list[str], model: np.ndarray) -> DataFram
     )
 
 
+def _held(rows: DataFrame, by: list[str], name: str, languages: int) -> DataFrame:
+    """Pages per language in each group: the array ``name``, and their sum ``name_all``.
+
+    Tasks add up each language's chances before the shuffle; a group has one number per language.
+    """
+    parts = rows.select(*by, F.posexplode("chances").alias("_k", "_chance")).where("_chance > 0").groupBy(*by, "_k").agg(F.sum("_chance").alias("_n"))
+    groups = parts.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_k", "_n"))).alias("_held"), F.sum("_n").alias(f"{name}_all"))
+    return groups.select(*by, F.expr(f"transform(sequence(0, {languages - 1}), k -> coalesce(_held[k], 0D)) AS {name}"), f"{name}_all")
+
+
 def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``language`` and its ``probability`` for every page.
 
@@ -102,32 +113,27 @@ def identify(pages: DataFrame, docs: DataFrame) -> DataFrame:
         }
     ).withColumn("domain", F.substring_index("host", ".", -2))
     rows = settled(rows)
-    sums = lambda name: [F.sum(F.col("chances")[k]).alias(f"{name}{k}") for k in range(len(languages))]
-    total = lambda name: sum((F.col(f"{name}{k}") for k in range(len(languages))), F.lit(0.0))
-    everywhere = [value or 0.0 for value in rows.agg(*sums("n")).first()]
-    usual = [(pages_read + 1) / (sum(everywhere) + len(languages)) for pages_read in everywhere]
+    held = lambda by, name: _held(rows, by, name, len(languages))
+    everywhere = held([], "pages").first()["pages"]
+    usual = F.lit([(pages_read + 1) / (sum(everywhere) + len(languages)) for pages_read in everywhere])
 
     # What hosts hold: host counts lean on the domain's shares, those on the collection's.
-    domains = rows.groupBy("domain").agg(*sums("d"))
-    hosts = rows.groupBy("host", "domain").agg(*sums("h")).join(small(domains), "domain")
-    shares = [
-        ((F.col(f"h{k}") + HOST_WEIGHT * (F.col(f"d{k}") + HOST_WEIGHT * usual[k]) / (total("d") + HOST_WEIGHT)) / (total("h") + HOST_WEIGHT)).alias(f"prior{k}")
-        for k in range(len(languages))
-    ]
-    judged = rows.join(small(hosts.select("host", *shares)), "host")
+    hosts = held(["host", "domain"], "h").join(small(held(["domain"], "d")), "domain").withColumn("usual", usual)
+    lean = f"(d[k] + {HOST_WEIGHT}D * usual[k]) / (d_all + {HOST_WEIGHT}D)"
+    prior = F.expr(f"transform(h, (n, k) -> ln((n + {HOST_WEIGHT}D * {lean}) / (h_all + {HOST_WEIGHT}D)))")
+    judged = rows.join(small(hosts.select("host", prior.alias("prior"))), "host")
     # How often pages of a language carry a declaration or an address ending.
     for mark in ("declared", "ending"):
-        seen = rows.groupBy(mark).agg(*sums("m"))
-        chance = [((F.col(f"m{k}") + 0.1) / (everywhere[k] + 1)).alias(f"{mark}{k}") for k in range(len(languages))]
-        judged = judged.join(small(seen.select(mark, *chance)), mark)
-    fused = [
-        F.log(F.greatest(F.col("chances")[k], F.lit(1e-12))) + F.log(f"prior{k}") + F.log(f"declared{k}") + F.log(f"ending{k}")
-        for k in range(len(languages))
-    ]
-    scores = F.array(*(F.struct(score.alias("score"), F.lit(name).alias("name")) for score, name in zip(fused, languages)))
-    return judged.withColumn("scores", scores).select(
+        seen = held([mark], "m").withColumn("everywhere", F.lit(everywhere))
+        judged = judged.join(small(seen.select(mark, F.expr("transform(m, (n, k) -> ln((n + 0.1D) / (everywhere[k] + 1)))").alias(f"by_{mark}"))), mark)
+    score = "ln(greatest(chance, 1e-12D)) + prior[k] + by_declared[k] + by_ending[k]"
+    scored = with_parsed(
+        judged.withColumn("names", F.lit(languages)),
+        scores=F.expr(f"transform(chances, (chance, k) -> struct({score} AS score, names[k] AS name))"),
+    )
+    return with_parsed(scored, best=F.array_max("scores")).select(
         "page_id",
         "url",
-        F.expr("array_max(scores).name").alias("language"),
-        F.expr("1 / aggregate(scores, 0D, (total, s) -> total + exp(s.score - array_max(scores).score))").alias("probability"),
+        F.col("best.name").alias("language"),
+        F.expr("1 / aggregate(scores, 0D, (total, s) -> total + exp(s.score - best.score))").alias("probability"),
     )
