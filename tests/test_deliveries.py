@@ -46,4 +46,4 @@ def test_deliveries_keep_a_full_export_current(store, tmp_path):  # noqa: F811
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_touched_lines_match_reference_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
-    assert_same(jobs.export_warehouse_changes(spark, path).drop("line"), path, load("export_warehouse_changes"))
+    assert_same(jobs.export_warehouse_changes(spark, path).drop("line"), path, load("_export_warehouse_changes"))
