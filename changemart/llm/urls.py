@@ -98,7 +98,8 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]], labelled: DataFra
     if labelled is None:
         known = labelled_by_name(addresses)
     else:
-        known = with_address(labelled).join(labelled.select("page_id", "blocked"), "page_id")
+        # Each label stays with its own url, also where page ids repeat.
+        known = with_address(labelled.select(F.struct("page_id", "blocked").alias("page_id"), "url")).select("page_id.*", "url", "host", "path")
     known = settled(lexical(known.where("host <> ''")))
     usual, fewest, most = known.agg(F.avg("blocked"), F.min("blocked"), F.max("blocked")).first()
     name, verdict = longest_rule(rules)
