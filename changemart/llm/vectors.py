@@ -45,8 +45,8 @@ def block_rows(blocks: list[dict], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(blocks, schema)
 
 
-def matrix_of(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(data, np.float64).reshape(-1, size)
+def matrix_of(data: bytes, size: int, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(data, kind).reshape(-1, size)
 
 
 def scored(

@@ -129,6 +129,29 @@ def test_copies_of_a_near_row_take_one_place(spark):
     assert [r.vec_id for r in neighbours.nearest(table.where("vec_id = 0"), table, k=5, recall=1.0).orderBy("rank").collect()] == [1, 2, 3, 4, 5]
 
 
+def test_queries_are_sent_to_parts_instead_of_to_each_bucket(spark):
+    made = np.random.default_rng(8).normal(size=(600, 12)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made)], "id long, vector array<float>").coalesce(1)
+    index = neighbours.fit(made.astype(float), 1, 10, 2, 64)
+    blocks = neighbours._probes(table, index, np.arange(600), made.astype(float), 5).collect()
+    sent = [k for block in blocks for k in np.frombuffer(block.ids, np.int64)]
+    visited = sum(np.unpackbits(np.frombuffer(block.visits, np.uint8)).sum() for block in blocks)
+    assert len(blocks) == 64 and len(sent) == 64 * 600 and visited == 1024 * 600
+
+
+def test_every_query_finds_as_many_rows_as_wanted(spark):
+    made = np.random.default_rng(9).normal(size=(5000, 16))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(made)], "vec_id long, embedding array<float>")
+    assert neighbours.nearest(table.where("vec_id % 10 = 0"), table, k=10, functions=6).count() == 5000
+
+
+def test_near_copies_in_any_number_leave_the_smallest_ids(spark):
+    rows = [(k, [1.0, 2.0]) for k in range(500)] + [(k, [float(k), 1.0]) for k in range(500, 520)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    near = neighbours.nearest(table.where("vec_id IN (3, 400)"), table, k=4, recall=1.0).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in near] == [(3, k, 0.0) for k in (0, 1, 2, 4)] + [(400, k, 0.0) for k in range(4)]
+
+
 def test_email_search_equals_its_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     rng = random.Random(3)
