@@ -22,7 +22,7 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changemart.llm.tasks import lean_batches, settled, small
+from changemart.llm.tasks import brief_shuffles, in_slices, lean_batches, settled, small, stored
 
 CLASSES = 40
 ORDER = 4
@@ -37,6 +37,9 @@ BROADCAST_IDS = 8_000_000
 #: Documents up to this number have their sums sent to the tasks; beyond it they are
 #: joined by shuffle.
 BROADCAST_SUMS = 2_000_000
+#: From this many different pairs of words on, pairs and documents are joined with the
+#: model in so many slices, which bounds the disk that their shuffles take at once.
+SLICED_PAIRS, SLICES = 1_000_000, 8
 #: Even where no count is rare, so much is taken from each for what was not seen.
 LEAST_DISCOUNT = 0.1
 #: Gains are whole numbers of this part of a bit: their sums do not depend on the order
@@ -229,22 +232,23 @@ def _rarest(count: str) -> list[Column]:
     return [F.count_if(F.col(count) == k) for k in (1, 2, 3, 4)]
 
 
-def train(docs: DataFrame, speller: np.ndarray) -> tuple[DataFrame, float]:
-    """``key``, ``gain`` and ``others`` of every word and pair in ``docs``; the bits of an unseen word.
+def train(docs: DataFrame, speller: np.ndarray) -> tuple[DataFrame, float, int]:
+    """``key``, ``gain`` and ``others`` of every word and pair in ``docs``; the bits of an unseen word; the slices to join in.
 
     A text's bits are those of spelling all its words as unseen ones, plus the gain of
     each word and pair it holds.  ``others`` is the gain with one text's part of the
     counts left out, and 0 for what stands in a single text.
     """
     counts = word_counts(docs, speller).groupBy("first", "second")
-    counts = settled(counts.agg(F.sum("times").alias("n"), F.count("*").alias("texts"), F.max("spelled").alias("spelled")))
+    counts = stored(counts.agg(F.sum("times").alias("n"), F.count("*").alias("texts"), F.max("spelled").alias("spelled")), "word-counts")
     pairs = counts.where("first IS NOT NULL").drop("spelled")
     size, *rarest = pairs.agg(F.count("*"), *_rarest("n")).first()
+    slices = SLICES if size >= SLICED_PAIRS else 1
     off = _discount(*rarest)
     ends = pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("ways"))
     starts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.sum(F.expr(off("n"))).alias("free"))
     words = counts.where("first IS NULL").select(F.col("second").alias("word"), "texts", "spelled")
-    words = settled(words.join(ends, "word").join(starts, "word"))
+    words = stored(words.join(ends, "word").join(starts, "word"), "words")
     less = _discount(*words.agg(*_rarest("ways")).first())
     free = words.agg(F.sum(F.expr(less("ways")))).first()[0]
     unseen = -log2(free / size) if size else 0.0
@@ -253,20 +257,24 @@ def train(docs: DataFrame, speller: np.ndarray) -> tuple[DataFrame, float]:
     words = words.withColumns(
         {"own": F.expr(own("ways")), "less_own": F.expr(own("(ways - ways / texts)")), "leave": F.expr("-log2(free / total)")}
     )
-    pairs = pairs.join(words.select(F.col("word").alias("first"), "total", "leave"), "first").join(
-        words.select(F.col("word").alias("second"), "own", "less_own"), "second"
-    )
     gain = lambda n, own: f"-log2(greatest({n} - {off(n)}, 0D) / total + pow(2D, -leave - {own})) - leave - {own}"
-    gains = pairs.select(
-        F.xxhash64("first", "second").alias("key"), F.expr(gain("n", "own")).alias("gain"),
-        F.expr(f"if(texts = 1, 0D, {gain('(n - n / texts)', 'less_own')})").alias("others"),
-    )
-    gains = words.select(
+    whole = lambda gains: gains.select("key", *(F.round(F.col(gain) * BIT_PARTS).cast("int").alias(gain) for gain in ("gain", "others")))
+
+    def pair_gains(pairs: DataFrame) -> DataFrame:
+        known = pairs.join(words.select(F.col("word").alias("first"), "total", "leave"), "first").join(
+            words.select(F.col("word").alias("second"), "own", "less_own"), "second"
+        )
+        return whole(known.select(
+            F.xxhash64("first", "second").alias("key"), F.expr(gain("n", "own")).alias("gain"),
+            F.expr(f"if(texts = 1, 0D, {gain('(n - n / texts)', 'less_own')})").alias("others"),
+        ))
+
+    gains = whole(words.select(
         F.xxhash64(F.lit(None).cast("long"), "word").alias("key"),
         F.expr(f"own + leave - spelled - {unseen}D").alias("gain"),
         F.expr(f"if(texts = 1, 0D, less_own + leave - spelled - {unseen}D)").alias("others"),
-    ).union(gains)
-    return gains.select("key", *(F.round(F.col(gain) * BIT_PARTS).cast("int").alias(gain) for gain in ("gain", "others"))), unseen
+    ))
+    return gains.union(in_slices(pairs, "first", slices, pair_gains, "pair-gains")), unseen, slices
 
 
 def text_sums(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -275,16 +283,21 @@ def text_sums(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     The bits by others are for trusted texts: they leave out what the model knows from
     the text itself.  Equal texts share a place.
     """
-    speller = train_speller(trusted.select("text"))
-    model, unseen = train(trusted, speller)
-    held = word_counts(docs, speller, unseen).select("place", F.xxhash64("first", "second").alias("key"), "times", "base", "repeated")
     bits = lambda gain: F.max("base") + F.coalesce(F.sum(F.col("times").cast("long") * F.col(gain)), F.lit(0)) / BIT_PARTS / F.count("base")
-    return (
-        held.join(model, "key", "left")
-        .where("gain IS NOT NULL OR base IS NOT NULL")
-        .groupBy("place")
-        .agg(bits("gain").alias("bits"), bits("others").alias("others"), F.max("repeated").alias("repeated"))
-    )
+    with brief_shuffles(docs.sparkSession):
+        speller = train_speller(trusted.select("text"))
+        model, unseen, slices = train(trusted, speller)
+
+        def sums(docs: DataFrame) -> DataFrame:
+            held = word_counts(docs, speller, unseen).select("place", F.xxhash64("first", "second").alias("key"), "times", "base", "repeated")
+            return (
+                held.join(model, "key", "left")
+                .where("gain IS NOT NULL OR base IS NOT NULL")
+                .groupBy("place")
+                .agg(bits("gain").alias("bits"), bits("others").alias("others"), F.max("repeated").alias("repeated"))
+            )
+
+        return in_slices(docs, "place", slices, sums, "text-sums")
 
 
 def language_limits(trusted: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changemart.session import fresh_work_dir, shared_dir
@@ -28,6 +29,35 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark drops the shuffle files of each query as soon as it has run.
+
+    Without this they stay until the driver happens to collect its garbage, so a job of
+    many kept steps would hold the files of all of them at once.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def in_slices(df: DataFrame, key: str, slices: int, step: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
+    """``step`` applied to one slice of ``df`` after the other, and all their rows kept as Parquet.
+
+    Rows with the same ``key`` are in one slice.  Within ``brief_shuffles`` only one
+    slice's shuffle files exist at a time.
+    """
+    path = fresh_work_dir(df.sparkSession, label)
+    for part in range(slices):
+        done = step(df.where(F.pmod(F.xxhash64(key), F.lit(slices)) == part))
+        done.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(done.schema).parquet(path)
+
+
 def lean_batches(df: DataFrame) -> DataFrame:
     """``df``, with its session set to hand texts to Python in small batches.
 

@@ -1,6 +1,7 @@
 """The word model against a plain version, on texts made up for the test."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from math import log2
 
@@ -53,3 +54,22 @@ def test_bits_of_texts_equal_a_plain_model(spark):
 
     for place, text in enumerate([*texts, "unseen words here"]):
         assert found[place] == pytest.approx(-sum(log2(chance(*step)) for step in steps(text)), rel=0.01, abs=0.1)
+
+
+def test_sums_in_slices_are_the_same_and_leave_no_shuffle_files(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("a an and the of to it is was cat dog sat".split(), k=rng.randrange(3, 40))) for _ in range(40)]
+    every = spark.createDataFrame(list(enumerate(texts)), "place long, text string")
+    trusted = every.where("place < 25")
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in map(str, files.getAllFiles().mkString("\n").split("\n")) if "/shuffle_" in name}
+    whole = sorted(quality.text_sums(every, trusted).collect())
+    before = shuffled()
+    monkeypatch.setattr(quality, "SLICED_PAIRS", 1)
+    sliced = quality.text_sums(every, trusted)
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert sorted(sliced.collect()) == whole and len(whole) == 40
