@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -45,17 +45,28 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def in_slices(df: DataFrame, key: str, slices: int, step: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
-    """``step`` applied to one slice of ``df`` after the other, and all their rows kept as Parquet.
+def in_turn(slices: Iterable[DataFrame], label: str) -> DataFrame:
+    """All rows of ``slices``, computed one after the other and kept as Parquet.
 
-    Rows with the same ``key`` are in one slice.  Within ``brief_shuffles`` only one
-    slice's shuffle files exist at a time.
+    Within ``brief_shuffles`` only one slice's shuffle files exist at a time.
     """
-    path = fresh_work_dir(df.sparkSession, label)
-    for part in range(slices):
-        done = step(df.where(F.pmod(F.xxhash64(key), F.lit(slices)) == part))
+    path = None
+    for done in slices:
+        path = path or fresh_work_dir(done.sparkSession, label)
+        done.write.mode("append").parquet(path)
+    return done.sparkSession.read.schema(done.schema).parquet(path)
+
+
+@contextmanager
+def briefly_in_turn(slices: Iterable[DataFrame], label: str) -> Iterator[DataFrame]:
+    """As ``in_turn``, but the rows are removed at the end of the block."""
+    spark = SparkSession.active()
+    path = fresh_work_dir(spark, label)
+    for done in slices:
         done.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(done.schema).parquet(path)
+    yield spark.read.schema(done.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def lean_batches(df: DataFrame) -> DataFrame:

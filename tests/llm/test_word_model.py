@@ -73,3 +73,24 @@ def test_sums_in_slices_are_the_same_and_leave_no_shuffle_files(spark, monkeypat
         time.sleep(0.1)
     assert not shuffled() - before
     assert sorted(sliced.collect()) == whole and len(whole) == 40
+
+
+def test_packed_blocks_give_the_same_sums_and_stay_small(spark, monkeypatch):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randrange(1, 6))) for _ in range(900)]
+    texts = [" ".join(rng.choices(vocabulary, range(900, 0, -1), k=rng.randrange(1, 400))) for _ in range(300)]
+    texts += [texts[0]] * 40 + ["", "  ", None]
+    every = spark.createDataFrame(list(enumerate(texts)), "row long, text string").withColumn("place", F.xxhash64("text")).repartition(5)
+    trusted = every.where("row % 3 = 0")
+    whole = {row.place: row for row in quality.text_sums(every, trusted).collect()}
+    for name, value in {"SLICED_PAIRS": 1, "PART_WORDS": 3000}.items():
+        monkeypatch.setattr(quality, name, value)
+    packed = {row.place: row for row in quality.text_sums(every, trusted).collect()}
+    assert packed.keys() == whole.keys() and len(whole) == 300
+    for place, row in whole.items():
+        assert list(packed[place].asDict().values()) == pytest.approx(list(row.asDict().values()), rel=1e-5)
+
+    # Each pair of words takes less room than its own two hashes would.
+    blocks = quality.text_blocks(every.withColumn("trusted", F.lit(True)), quality.train_speller(trusted.select("text"))).collect()
+    words = sum(len((text or "").split()) for text in texts)
+    assert len(blocks) == 5 and sum(len(row[name]) for row in blocks for name in quality.BLOCK) < 8 * words
